@@ -90,7 +90,7 @@ def rule_json(predicates: Column, filters: Column, endpoint: Column) -> Column:
     """The JSON text stored for a rule: predicates, filters and endpoint."""
     return F.to_json(
         F.struct(predicates.alias("predicates"), filters.alias("filters"), endpoint.alias("endpoint")),
-        {"ignoreNullFields": "false"},
+        {"ignoreNullFields": "true"},
     )
 
 

@@ -2,35 +2,46 @@
 
 A location is a folder holding one Parquet table per name (paths.parquet,
 routes.parquet, ...).  Parameters take their documented defaults; call the
-operator functions directly for other values.
+operator functions directly for other values.  Jobs that also produce side
+outputs (quarantined rules, rejected bodies, next tables, audit rows) return
+their main result here; the operator functions return all outputs.
 """
 
 from __future__ import annotations
 
+
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waypost.operators import feed, snapshot
+from waypost.operators import collisions, feed, joins, metrics, policy, reports, search, snapshot, validate, views
+from waypost.plans import submit
 from waypost.settings import DEFAULT_SETTINGS
-from waypost.sources import catalog
+from waypost.sources import catalog, export, ingest
 from waypost.sources.hosts import list_hosts
 
 
-def _t(spark: SparkSession, location: str, name: str) -> DataFrame:
-    return catalog.read_table(spark, location, name)
+class _Tables:
+    """Lazy typed scans of one catalog location."""
 
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location = spark, location
 
-def _reader(spark: SparkSession, location: str):
-    def read(name: str) -> DataFrame:
-        return catalog.read_table(spark, location, name)
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return catalog.read_table(self.spark, self.location, name)
 
-    return read
+    @property
+    def hosts(self) -> DataFrame:
+        return list_hosts(self.host_entries)
 
+    @property
+    def callers(self) -> DataFrame:
+        return policy.callers(self.principals, self.memberships, self.apps, DEFAULT_SETTINGS)
 
-def _hosts(spark: SparkSession, location: str) -> DataFrame:
-    return list_hosts(_t(spark, location, "host_entries"))
 
-
-# --- scans ---------------------------------------------------------------
+# --- scans and sources -----------------------------------------------------
 
 
 def load_catalog_job(spark: SparkSession, location: str) -> DataFrame:
@@ -38,52 +49,349 @@ def load_catalog_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def list_hosts_job(spark: SparkSession, location: str) -> DataFrame:
-    return _hosts(spark, location)
+    return _Tables(spark, location).hosts
 
 
 def audit_log_job(spark: SparkSession, location: str) -> DataFrame:
-    return catalog.audit_log(_t(spark, location, "audits"))
+    return catalog.audit_log(_Tables(spark, location).audits)
+
+
+def upgrade_snapshot_job(spark: SparkSession, location: str) -> DataFrame:
+    """Upgrade paths and routes given as an older export; see upgrade_snapshot_rows."""
+    t = _Tables(spark, location)
+    return upgrade_snapshot_rows(t.paths, t.routes)
+
+
+def upgrade_snapshot_rows(old_paths: DataFrame, old_routes: DataFrame) -> DataFrame:
+    """The upgraded tables as one row per path and route with the backfilled columns."""
+    p, r = catalog.upgrade_snapshot(old_paths, old_routes)
+    return p.select(
+        F.lit("paths").alias("table_name"), F.col("path_id").alias("id"), "updated_at", "has_star", "is_regex", "host_ids"
+    ).unionByName(
+        r.select(
+            F.lit("routes").alias("table_name"),
+            F.col("route_id").alias("id"),
+            "updated_at",
+            F.lit(None).cast("boolean").alias("has_star"),
+            F.lit(None).cast("boolean").alias("is_regex"),
+            "host_ids",
+        )
+    )
+
+
+def ingest_routes_job(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.ingest_routes(_Tables(spark, location).create_requests).rows
+
+
+def ingest_paths_job(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.ingest_paths(_Tables(spark, location).create_requests).rows
+
+
+def ingest_route_patches_job(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.ingest_route_patches(_Tables(spark, location).patch_requests).rows
+
+
+def ingest_path_patches_job(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.ingest_path_patches(_Tables(spark, location).patch_requests).rows
+
+
+def export_routes_json_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return export.routes_json_lines(t.routes, t.paths, t.hosts).rows
+
+
+def export_paths_json_job(spark: SparkSession, location: str) -> DataFrame:
+    return export.paths_json_lines(_Tables(spark, location).paths)
+
+
+def export_feed_json_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return export.feed_json_lines(feed.updated_routes(t.routes, t.paths, t.deleted_routes, t.hosts).rows)
 
 
 # --- snapshot and feed -----------------------------------------------------
 
 
 def current_routes_job(spark: SparkSession, location: str) -> DataFrame:
-    t = _reader(spark, location)
-    return snapshot.current_routes(t("routes"), t("paths"), t("deleted_routes"), _hosts(spark, location)).rows
+    t = _Tables(spark, location)
+    return snapshot.current_routes(t.routes, t.paths, t.deleted_routes, t.hosts).rows
 
 
 def compile_routes_job(spark: SparkSession, location: str) -> DataFrame:
-    return snapshot.compile_routes(_t(spark, location, "routes"), _t(spark, location, "paths"), _hosts(spark, location)).rows
+    t = _Tables(spark, location)
+    return snapshot.compile_routes(t.routes, t.paths, t.hosts).rows
 
 
 def active_routes_job(spark: SparkSession, location: str) -> DataFrame:
-    return snapshot.active_routes(_t(spark, location, "routes"), _t(spark, location, "paths"))
+    t = _Tables(spark, location)
+    return snapshot.active_routes(t.routes, t.paths)
 
 
 def routes_with_paths_job(spark: SparkSession, location: str) -> DataFrame:
-    return snapshot.routes_with_paths(_t(spark, location, "routes"), _t(spark, location, "paths"))
+    t = _Tables(spark, location)
+    return snapshot.routes_with_paths(t.routes, t.paths)
 
 
 def page_routes_job(spark: SparkSession, location: str) -> DataFrame:
-    return snapshot.page_routes(_t(spark, location, "routes"))
+    return snapshot.page_routes(_Tables(spark, location).routes)
 
 
 def live_and_deleted_job(spark: SparkSession, location: str) -> DataFrame:
-    t = _reader(spark, location)
-    return feed.live_and_deleted(t("routes"), t("paths"), t("deleted_routes"))
+    t = _Tables(spark, location)
+    return feed.live_and_deleted(t.routes, t.paths, t.deleted_routes)
 
 
 def changed_routes_job(spark: SparkSession, location: str) -> DataFrame:
-    t = _reader(spark, location)
-    return feed.changed_routes(t("routes"), t("paths"), t("deleted_routes"))
+    t = _Tables(spark, location)
+    return feed.changed_routes(t.routes, t.paths, t.deleted_routes)
 
 
 def updated_routes_job(spark: SparkSession, location: str) -> DataFrame:
-    t = _reader(spark, location)
-    return feed.updated_routes(t("routes"), t("paths"), t("deleted_routes"), _hosts(spark, location)).rows
+    t = _Tables(spark, location)
+    return feed.updated_routes(t.routes, t.paths, t.deleted_routes, t.hosts).rows
 
 
 def last_update_job(spark: SparkSession, location: str) -> DataFrame:
-    t = _reader(spark, location)
-    return feed.last_update(t("routes"), t("paths"), t("deleted_routes"))
+    t = _Tables(spark, location)
+    return feed.last_update(t.routes, t.paths, t.deleted_routes)
+
+
+# --- search and joins --------------------------------------------------------
+
+
+def search_routes_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return search.search_routes(t.routes, t.paths)
+
+
+def list_paths_job(spark: SparkSession, location: str) -> DataFrame:
+    return search.list_paths(_Tables(spark, location).paths)
+
+
+def get_routes_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    ids = t.patch_requests.where(F.col("kind") == "route").select(F.col("target_id").alias("route_id"))
+    return joins.get_routes(t.routes, ids)
+
+
+def get_paths_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    ids = (
+        t.patch_requests.where(F.col("kind") == "path")
+        .select(F.col("target_id").alias("path_id"))
+        .unionByName(t.delete_requests.where(F.col("kind") == "path").select(F.col("target_id").alias("path_id")))
+    )
+    return joins.get_paths(t.paths, ids)
+
+
+def paths_of_routes_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    ids = t.delete_requests.where(F.col("kind") == "route").select(F.col("target_id").alias("route_id"))
+    return joins.paths_of_routes(t.routes, t.paths, ids)
+
+
+def embed_path_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return joins.embed_path(t.routes, t.paths)
+
+
+def embed_hosts_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return joins.embed_hosts(t.routes, t.paths, t.hosts)
+
+
+def route_view_job(spark: SparkSession, location: str) -> DataFrame:
+    return views.route_view(_Tables(spark, location).routes).rows
+
+
+def taken_names_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return joins.taken_names(ingest.ingest_routes(t.create_requests).rows, t.routes)
+
+
+def paths_in_use_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return joins.paths_in_use(t.paths, t.routes)
+
+
+def deletable_paths_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return joins.deletable_paths(t.paths, t.routes)
+
+
+# --- collisions ---------------------------------------------------------------
+
+
+def path_collisions_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return collisions.path_collisions(ingest.ingest_paths(t.create_requests).rows, t.paths)
+
+
+def catalog_collisions_job(spark: SparkSession, location: str) -> DataFrame:
+    return collisions.catalog_collisions(_Tables(spark, location).paths)
+
+
+def path_patch_collisions_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return collisions.path_patch_collisions(ingest.ingest_path_patches(t.patch_requests).rows, t.paths)
+
+
+def stranded_routes_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return collisions.stranded_routes(ingest.ingest_path_patches(t.patch_requests).rows, t.routes)
+
+
+# --- validation and policy ---------------------------------------------------
+
+
+def check_route_names_job(spark: SparkSession, location: str) -> DataFrame:
+    return validate.check_route_names(ingest.ingest_routes(_Tables(spark, location).create_requests).rows)
+
+
+def check_predicates_job(spark: SparkSession, location: str) -> DataFrame:
+    return validate.check_predicates(ingest.ingest_routes(_Tables(spark, location).create_requests).rows)
+
+
+def check_route_hosts_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return validate.check_route_hosts(ingest.ingest_routes(t.create_requests).rows, t.paths)
+
+
+def validate_routes_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return validate.validate_routes(
+        ingest.ingest_routes(t.create_requests).rows, ingest.ingest_route_patches(t.patch_requests).rows, t.routes, t.paths
+    )
+
+
+def validate_paths_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return validate.validate_paths(ingest.ingest_paths(t.create_requests).rows, t.callers)
+
+
+def validate_path_patches_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return validate.validate_path_patches(ingest.ingest_path_patches(t.patch_requests).rows, t.paths, t.routes)
+
+
+def resolve_teams_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return policy.resolve_teams(t.principals, t.memberships, t.apps)
+
+
+def authorize_commands_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return policy.authorize_commands(t.create_requests, t.patch_requests, t.delete_requests, t.paths, t.routes, t.callers)
+
+
+# --- batch changes ------------------------------------------------------------
+
+
+def submit_route_creates_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return submit.submit_route_creates(t.routes, t.paths, t.audits, t.create_requests, t.callers).verdicts
+
+
+def submit_path_creates_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return submit.submit_path_creates(t.paths, t.audits, t.create_requests, t.callers).verdicts
+
+
+def submit_route_patches_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return submit.submit_route_patches(t.routes, t.paths, t.audits, t.patch_requests, t.callers).verdicts
+
+
+def submit_route_deletes_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return submit.submit_route_deletes(t.routes, t.paths, t.deleted_routes, t.audits, t.delete_requests, t.callers).verdicts
+
+
+def submit_path_deletes_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return submit.submit_path_deletes(t.paths, t.routes, t.audits, t.delete_requests, t.callers).verdicts
+
+
+def submit_bulk_route_deletes_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return submit.submit_bulk_route_deletes(t.routes, t.paths, t.deleted_routes, t.audits, t.delete_requests, t.callers).verdicts
+
+
+# --- metrics ------------------------------------------------------------------
+
+
+def request_latency_stats_job(spark: SparkSession, location: str) -> DataFrame:
+    return metrics.request_latency_stats(_Tables(spark, location).request_log)
+
+
+def request_rates_job(spark: SparkSession, location: str) -> DataFrame:
+    return metrics.request_rates(_Tables(spark, location).request_log)
+
+
+def approx_latency_percentiles_job(spark: SparkSession, location: str) -> DataFrame:
+    return metrics.approx_latency_percentiles(_Tables(spark, location).request_log)
+
+
+# --- reports ------------------------------------------------------------------
+
+
+def revalidate_catalog_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return reports.revalidate_catalog(t.routes, t.paths)
+
+
+def unknown_host_refs_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return reports.unknown_host_refs(t.paths, t.routes, t.hosts)
+
+
+def name_reuse_report_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return reports.name_reuse_report(t.routes, t.deleted_routes)
+
+
+def expired_routes_job(spark: SparkSession, location: str) -> DataFrame:
+    return reports.expired_routes(_Tables(spark, location).routes)
+
+
+def pending_activations_job(spark: SparkSession, location: str) -> DataFrame:
+    return reports.pending_activations(_Tables(spark, location).routes)
+
+
+def team_catalog_summary_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return reports.team_catalog_summary(t.paths, t.routes)
+
+
+def routes_per_host_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return reports.routes_per_host(t.routes, t.paths, t.hosts)
+
+
+def host_routing_tables_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return reports.host_routing_tables(t.routes, t.paths, t.hosts).rows
+
+
+def endpoint_usage_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return reports.endpoint_usage(t.routes, t.paths)
+
+
+def rule_call_usage_job(spark: SparkSession, location: str) -> DataFrame:
+    return reports.rule_call_usage(_Tables(spark, location).routes)
+
+
+def audit_as_of_job(spark: SparkSession, location: str) -> DataFrame:
+    return reports.audit_as_of(_Tables(spark, location).audits)
+
+
+def audit_activity_job(spark: SparkSession, location: str) -> DataFrame:
+    return reports.audit_activity(_Tables(spark, location).audits)
+
+
+def check_catalog_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return reports.check_catalog(t.paths, t.routes, t.deleted_routes, t.audits)
+
+
