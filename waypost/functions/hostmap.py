@@ -18,10 +18,9 @@ HOST_STRUCT = "array<struct<id:bigint,name:string>>"
 
 
 def _lookup_map(hosts: DataFrame, limit: int) -> Column | None:
-    n = hosts.count()
-    if n > limit:
+    rows = hosts.select("host_id", "name").limit(limit + 1).collect()
+    if len(rows) > limit:
         return None
-    rows = hosts.select("host_id", "name").collect()
     if not rows:
         return F.create_map().cast("map<bigint,string>")
     return F.map_from_arrays(

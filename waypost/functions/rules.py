@@ -18,7 +18,7 @@ built-in expression, so compiling is one projection inside whole-stage code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost import schemas
@@ -30,38 +30,107 @@ BARE_ENDPOINTS = ("<shunt>", "<loopback>")
 DEFAULT_ENDPOINT = "<shunt>"
 
 
-def _arg_ok(a: Column) -> Column:
-    typ = js.field(a, "type")
-    return (
-        js.is_object(a)
-        & js.is_string(js.field(a, "value"))
-        & js.is_string(typ)
-        & F.coalesce(F.variant_get(typ, "$", "string").isin(*ARG_TYPES), F.lit(False))
+# A calls list is cast twice: to typed structs (lenient: a number becomes
+# text) for its values, and to structs whose leaves stay variants, whose
+# merged schema shows every leaf's JSON type at once.  A list is well formed
+# when the typed cast has every name, args, value and type present and the
+# merged schema is one of these (empty list, calls without arguments, calls
+# with string arguments).
+VARIANT_CALLS = "array<struct<name:variant,args:array<struct<value:variant,type:variant>>>>"
+WELL_FORMED_SCHEMAS = (
+    "ARRAY<VOID>",
+    "ARRAY<OBJECT<args: ARRAY<VOID>, name: STRING>>",
+    "ARRAY<OBJECT<args: ARRAY<OBJECT<type: STRING, value: STRING>>, name: STRING>>",
+)
+
+
+def _stage(df: DataFrame, **cols: Column) -> DataFrame:
+    """Evaluate cols once per row.
+
+    A generator is a barrier for the optimizer: the values are computed once
+    and later filters on them are not pushed below, so the big expressions
+    of rule checking are neither duplicated nor inlined into one another.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(k) for k, c in cols.items()]))))
+
+
+def _present(calls: Column) -> Column:
+    return F.forall(
+        calls,
+        lambda c: c["name"].isNotNull()
+        & c["args"].isNotNull()
+        & F.forall(c["args"], lambda a: a["value"].isNotNull() & F.coalesce(a["type"].isin(*ARG_TYPES), F.lit(False))),
     )
 
 
-def _call_ok(c: Column) -> Column:
-    args = js.field(c, "args")
-    return (
-        js.is_object(c)
-        & js.is_string(js.field(c, "name"))
-        & js.is_array(args)
-        & F.coalesce(F.forall(js.elements(args), _arg_ok), F.lit(False))
+def with_checked_calls(df: DataFrame, variant_col: str, prefix: str) -> DataFrame:
+    """Add prefix_ok (absent, null or a well-formed calls list) and prefix_calls (typed, [] when absent)."""
+    v = F.col(variant_col)
+    staged = _stage(
+        df,
+        **{
+            prefix + "_typed": F.try_variant_get(v, "$", schemas.CALLS),
+            prefix + "_schema": F.schema_of_variant(F.to_variant_object(F.try_variant_get(v, "$", VARIANT_CALLS))),
+        },
     )
+    typed, schema = F.col(prefix + "_typed"), F.col(prefix + "_schema")
+    ok = F.when(js.absent_or_null(v), F.lit(True)).otherwise(
+        F.coalesce(_present(typed) & schema.isin(*WELL_FORMED_SCHEMAS), F.lit(False))
+    )
+    empty = F.array().cast(schemas.CALLS)
+    return staged.withColumns(
+        {prefix + "_ok": ok, prefix + "_calls": F.when(js.absent_or_null(v), empty).otherwise(F.coalesce(typed, empty))}
+    ).drop(prefix + "_typed", prefix + "_schema")
 
 
 def calls_ok(v: Column) -> Column:
-    """An optional list of calls: absent or null, or a list of well-formed calls."""
-    return js.optional(v, lambda x: js.is_array(x) & F.coalesce(F.forall(js.elements(x), _call_ok), F.lit(False)))
+    """An optional list of calls as one expression (for small tables; see with_checked_calls)."""
+    typed = F.try_variant_get(v, "$", schemas.CALLS)
+    schema = F.schema_of_variant(F.to_variant_object(F.try_variant_get(v, "$", VARIANT_CALLS)))
+    return F.when(js.absent_or_null(v), F.lit(True)).otherwise(
+        F.coalesce(_present(typed) & schema.isin(*WELL_FORMED_SCHEMAS), F.lit(False))
+    )
 
 
 def calls_value(v: Column) -> Column:
     """The typed calls of a checked list; a missing or null list becomes []."""
-    return F.coalesce(F.variant_get(v, "$", schemas.CALLS), F.array().cast(schemas.CALLS))
+    return F.coalesce(F.try_variant_get(v, "$", schemas.CALLS), F.array().cast(schemas.CALLS))
+
+
+def with_parsed_rule(df: DataFrame, text_col: str = "route_json", out: str = "_rule") -> DataFrame:
+    """Add out = struct<ok, predicates, filters, endpoint> parsed from rule JSON text.
+
+    ok is false for text that is not JSON or not a rule; the other fields are
+    then null.  Missing lists become []; the endpoint is null when absent or
+    JSON null.
+    """
+    staged = _stage(df, _rv=F.try_parse_json(F.col(text_col)))
+    staged = _stage(
+        staged,
+        _rtop=F.coalesce(js.vtype(F.col("_rv")).startswith("OBJECT"), F.lit(False)),
+        _rp=js.field(F.col("_rv"), "predicates"),
+        _rf=js.field(F.col("_rv"), "filters"),
+        _re=js.field(F.col("_rv"), "endpoint"),
+    )
+    staged = with_checked_calls(staged, "_rp", "_rpc")
+    staged = with_checked_calls(staged, "_rf", "_rfc")
+    ep = F.col("_re")
+    ep_ok = js.absent_or_null(ep) | js.is_string(ep)
+    ok = F.coalesce(F.col("_rtop") & F.col("_rpc_ok") & F.col("_rfc_ok") & ep_ok, F.lit(False))
+    staged = _stage(staged, _rok=ok)
+    rule = F.struct(
+        F.col("_rok").alias("ok"),
+        F.when(F.col("_rok"), F.col("_rpc_calls")).alias("predicates"),
+        F.when(F.col("_rok"), F.col("_rfc_calls")).alias("filters"),
+        F.when(F.col("_rok"), F.variant_get(ep, "$", "string")).alias("endpoint"),
+    )
+    return staged.withColumn(out, rule).drop(
+        "_rv", "_rtop", "_rp", "_rf", "_re", "_rpc_ok", "_rpc_calls", "_rfc_ok", "_rfc_calls", "_rok"
+    )
 
 
 def rule_ok(v: Column) -> Column:
-    """v is a JSON object holding a well-formed rule."""
+    """v is a JSON object holding a well-formed rule (one expression; for small tables)."""
     return (
         js.is_object(v)
         & calls_ok(js.field(v, "predicates"))
@@ -71,10 +140,10 @@ def rule_ok(v: Column) -> Column:
 
 
 def parse_rule(text: Column) -> Column:
-    """struct<ok, predicates, filters, endpoint> from rule JSON text.
+    """struct<ok, predicates, filters, endpoint> as one expression (for small tables).
 
-    ok is false for text that is not JSON or not a rule; the other fields are
-    then null.  The endpoint is null when absent or JSON null.
+    Large tables should use with_parsed_rule, which evaluates the same checks
+    in stages.
     """
     v = F.try_parse_json(text)
     ok = F.coalesce(rule_ok(v), F.lit(False))

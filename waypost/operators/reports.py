@@ -23,7 +23,7 @@ def revalidate_catalog(routes: DataFrame, paths: DataFrame) -> DataFrame:
     """The first failing create-time check of every stored route; valid routes give no row."""
     p = paths.select("path_id", F.col("host_ids").alias("path_host_ids"), F.lit(True).alias("_has_path"))
     j = routes.select("route_id", "name", "path_id", "route_json", "host_ids").join(p, "path_id", "left")
-    j = j.select("*", F.inline(F.array(F.struct(rules.parse_rule(F.col("route_json")).alias("_rule")))))
+    j = rules.with_parsed_rule(j)
     check = (
         F.when(F.col("_has_path").isNull(), F.lit("missing_path"))
         .when(~F.col("_rule.ok"), F.lit("unparsable"))
@@ -107,7 +107,7 @@ def write_host_routing_tables(rows: DataFrame, location: str, mode: str = "error
 
 def endpoint_usage(routes: DataFrame, paths: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Backends of active routes with parsable rules: route count and distinct owning teams."""
-    r = routes.where(active_filter(now)).select("path_id", rules.parse_rule(F.col("route_json")).alias("_rule"))
+    r = rules.with_parsed_rule(routes.where(active_filter(now)).select("path_id", "route_json"))
     r = r.where(F.col("_rule.ok"))
     ep = F.col("_rule.endpoint")
     r = r.select("path_id", F.when(ep.isNull() | (ep == ""), F.lit("<shunt>")).otherwise(ep).alias("endpoint"))
@@ -117,7 +117,7 @@ def endpoint_usage(routes: DataFrame, paths: DataFrame, now: datetime = DEFAULT_
 
 def rule_call_usage(routes: DataFrame) -> DataFrame:
     """Per call kind and name: routes using it at least once and all occurrences."""
-    parsed = routes.select("route_id", F.inline(F.array(F.struct(rules.parse_rule(F.col("route_json")).alias("_rule")))))
+    parsed = rules.with_parsed_rule(routes.select("route_id", "route_json"))
     parsed = parsed.where(F.col("_rule.ok"))
     calls = parsed.select(
         "route_id",

@@ -137,10 +137,9 @@ def compile_frame(
     and the raw route_json of rows whose rule is not well formed.
     """
     keep = keep if keep is not None else ["route_id", "name"]
-    # The parsed rule is produced by a generator so that the split into good
-    # and quarantined rows filters on its result instead of being pushed
-    # below it, which would parse every rule twice.
-    parsed = df.select("*", F.inline(F.array(F.struct(rules.parse_rule(F.col("route_json")).alias("_rule")))))
+    # The rule is parsed in generator stages, so the split into good and
+    # quarantined rows filters on the parsed result instead of parsing twice.
+    parsed = rules.with_parsed_rule(df)
     quarantine = parsed.where(~F.col("_rule.ok")).select(
         "route_id", "name", "route_json", F.lit("unparsable").alias("reason")
     )

@@ -48,7 +48,7 @@ def routes_json_lines(routes: DataFrame, paths: DataFrame, hosts: DataFrame, set
     """
     p = paths.select(*[F.col(c).alias("p_" + c) for c in paths.columns])
     j = routes.join(p, routes.path_id == p.p_path_id)
-    j = j.select("*", F.inline(F.array(F.struct(rules.parse_rule(F.col("route_json")).alias("_rule")))))
+    j = rules.with_parsed_rule(j)
     quarantine = j.where(~F.col("_rule.ok")).select("route_id", "name", "route_json", F.lit("unparsable").alias("reason"))
     good = j.where(F.col("_rule.ok"))
     good = hostmap.with_known_hosts(good, "p_host_ids", hosts, "_hosts", ["route_id"], settings)
