@@ -395,3 +395,38 @@ def check_catalog_job(spark: SparkSession, location: str) -> DataFrame:
     return reports.check_catalog(t.paths, t.routes, t.deleted_routes, t.audits)
 
 
+
+
+def submit_path_patches_job(spark: SparkSession, location: str) -> DataFrame:
+    from waypost.plans.path_patches import submit_path_patches
+
+    t = _Tables(spark, location)
+    return submit_path_patches(t.paths, t.routes, t.audits, t.patch_requests, t.callers).verdicts
+
+
+def apply_changes_job(spark: SparkSession, location: str) -> DataFrame:
+    from waypost.operators import routing_table
+
+    t = _Tables(spark, location)
+    return routing_table.apply_changes(t.routes, t.paths, t.deleted_routes, t.hosts)
+
+
+def snapshot_drift_job(spark: SparkSession, location: str) -> DataFrame:
+    from waypost.operators import routing_table
+
+    t = _Tables(spark, location)
+    return routing_table.snapshot_drift(t.routes, t.paths, t.deleted_routes, t.hosts)
+
+
+def stream_route_changes_job(spark: SparkSession, location: str) -> DataFrame:
+    """The daily polls after 2018-05-01 run as a stream; rows tagged with tick_now."""
+    from waypost.streaming.route_changes import run_route_change_stream
+
+    return run_route_change_stream(spark, location)
+
+
+def stream_routing_table_job(spark: SparkSession, location: str) -> DataFrame:
+    """The routing table kept current by the daily polls, run as a stream."""
+    from waypost.streaming.route_changes import run_routing_table_stream
+
+    return run_routing_table_stream(spark, location)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -25,15 +27,25 @@ def build_session(master: str | None = None, app_name: str = "waypost", **conf:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that cut lineage need a shared, reliable folder"
-        )
-    return d
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    A session on one machine (master local[...]) without a setting gets a
+    fresh folder of its own, since there every executor shares the local
+    disk.  A cluster session without spark.checkpoint.dir is refused.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if d:
+        return d
+    if spark.sparkContext.master.startswith("local"):
+        global _LOCAL_CHECKPOINT
+        if _LOCAL_CHECKPOINT is None:
+            _LOCAL_CHECKPOINT = tempfile.mkdtemp(prefix="waypost-checkpoint-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_CHECKPOINT)
+        return spark.sparkContext.getCheckpointDir() or _LOCAL_CHECKPOINT
+    raise RuntimeError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared, reliable folder")
+
+
+_LOCAL_CHECKPOINT: str | None = None
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
