@@ -430,3 +430,10 @@ def stream_routing_table_job(spark: SparkSession, location: str) -> DataFrame:
     from waypost.streaming.route_changes import run_routing_table_stream
 
     return run_routing_table_stream(spark, location)
+
+
+def audit_entries_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return submit.audit_entries(
+        t.routes, t.paths, t.deleted_routes, t.audits, t.create_requests, t.patch_requests, t.delete_requests, t.callers
+    )
