@@ -37,6 +37,7 @@ DEFAULT_ENDPOINT = "<shunt>"
 # merged schema is one of these (empty list, calls without arguments, calls
 # with string arguments).
 VARIANT_CALLS = "array<struct<name:variant,args:array<struct<value:variant,type:variant>>>>"
+RULE_FIELDS = "struct<predicates:variant,filters:variant,endpoint:variant>"
 WELL_FORMED_SCHEMAS = (
     "ARRAY<VOID>",
     "ARRAY<OBJECT<args: ARRAY<VOID>, name: STRING>>",
@@ -64,23 +65,33 @@ def _present(calls: Column) -> Column:
 
 
 def with_checked_calls(df: DataFrame, variant_col: str, prefix: str) -> DataFrame:
-    """Add prefix_ok (absent, null or a well-formed calls list) and prefix_calls (typed, [] when absent)."""
+    """Add prefix_ok (absent, null or a well-formed calls list) and prefix_calls (typed, [] when absent).
+
+    Most lists carry no extra keys, so their own merged schema already is one
+    of the well-formed ones; only other lists pay for the projection onto
+    the relevant fields, which a CASE evaluates lazily.
+    """
     v = F.col(variant_col)
     staged = _stage(
         df,
         **{
             prefix + "_typed": F.try_variant_get(v, "$", schemas.CALLS),
-            prefix + "_schema": F.schema_of_variant(F.to_variant_object(F.try_variant_get(v, "$", VARIANT_CALLS))),
+            prefix + "_plain": F.schema_of_variant(v),
         },
     )
-    typed, schema = F.col(prefix + "_typed"), F.col(prefix + "_schema")
-    ok = F.when(js.absent_or_null(v), F.lit(True)).otherwise(
-        F.coalesce(_present(typed) & schema.isin(*WELL_FORMED_SCHEMAS), F.lit(False))
+    typed, plain = F.col(prefix + "_typed"), F.col(prefix + "_plain")
+    projected = F.schema_of_variant(F.to_variant_object(F.try_variant_get(v, "$", VARIANT_CALLS)))
+    present = F.coalesce(_present(typed), F.lit(False))
+    ok = (
+        F.when(js.absent_or_null(v), F.lit(True))
+        .when(~present, F.lit(False))
+        .when(plain.isin(*WELL_FORMED_SCHEMAS), F.lit(True))
+        .otherwise(F.coalesce(projected.isin(*WELL_FORMED_SCHEMAS), F.lit(False)))
     )
     empty = F.array().cast(schemas.CALLS)
     return staged.withColumns(
         {prefix + "_ok": ok, prefix + "_calls": F.when(js.absent_or_null(v), empty).otherwise(F.coalesce(typed, empty))}
-    ).drop(prefix + "_typed", prefix + "_schema")
+    ).drop(prefix + "_typed", prefix + "_plain")
 
 
 def calls_ok(v: Column) -> Column:
@@ -105,13 +116,16 @@ def with_parsed_rule(df: DataFrame, text_col: str = "route_json", out: str = "_r
     JSON null.
     """
     staged = _stage(df, _rv=F.try_parse_json(F.col(text_col)))
-    staged = _stage(
-        staged,
-        _rtop=F.coalesce(js.vtype(F.col("_rv")).startswith("OBJECT"), F.lit(False)),
-        _rp=js.field(F.col("_rv"), "predicates"),
-        _rf=js.field(F.col("_rv"), "filters"),
-        _re=js.field(F.col("_rv"), "endpoint"),
-    )
+    # One cast both tests that the document is an object (else null) and
+    # picks its three fields; JSON null stays a variant null, absent is NULL.
+    staged = _stage(staged, _rs=F.try_variant_get(F.col("_rv"), "$", RULE_FIELDS))
+    staged = staged.select(
+        "*",
+        F.col("_rs").isNotNull().alias("_rtop"),
+        F.col("_rs.predicates").alias("_rp"),
+        F.col("_rs.filters").alias("_rf"),
+        F.col("_rs.endpoint").alias("_re"),
+    ).drop("_rs")
     staged = with_checked_calls(staged, "_rp", "_rpc")
     staged = with_checked_calls(staged, "_rf", "_rfc")
     ep = F.col("_re")
