@@ -50,17 +50,13 @@ def _type_ok(v: Column, kind: str) -> Column:
         return js.is_local_time(v)
     if kind == "ids":
         return js.is_integer_list(v)
-    if kind == "calls":
-        return rules.calls_ok(v) & js.present(v)
-    if kind == "rule":
-        return js.is_object(v) & rules.calls_ok(js.field(v, "predicates")) & rules.calls_ok(js.field(v, "filters")) & js.optional(
-            js.field(v, "endpoint"), js.is_string
-        )
     raise ValueError(kind)
 
 
 def _field_ok(v: Column, f: Field) -> Column:
     x = js.field(v, f.name)
+    if f.kind in ("calls", "rule"):
+        return F.col(f"_ok_{f.name}")
     if f.required:
         return F.coalesce(_type_ok(x, f.kind), F.lit(False))
     if f.null_ok:
@@ -81,14 +77,35 @@ def _value(v: Column, f: Field) -> Column:
     if f.kind == "ids":
         return F.variant_get(x, "$", "array<bigint>")
     if f.kind == "calls":
-        return rules.calls_value(x)
+        return F.col(f"_calls_{f.name}")
     raise ValueError(f.kind)
 
 
+def _with_calls(df: DataFrame, source: Column, name: str) -> DataFrame:
+    """Check the calls list at source in stages; adds _ok_<name> and _calls_<name>."""
+    df = df.withColumn(f"_src_{name}", source)
+    df = rules.with_checked_calls(df, f"_src_{name}", f"_cc_{name}")
+    return df.withColumnsRenamed({f"_cc_{name}_ok": f"_ok_{name}", f"_cc_{name}_calls": f"_calls_{name}"}).drop(f"_src_{name}")
+
+
 def _parse(requests: DataFrame, kind: str, fields: list[Field], keep: list[str]):
     df = requests.where(F.col("kind") == kind).dropDuplicates(["seq"])
     df = df.select("*", F.inline(F.array(F.struct(F.try_parse_json(F.col("body")).alias("_v")))))
     v = F.col("_v")
+    for f in fields:
+        if f.kind == "calls":
+            df = _with_calls(df, js.field(v, f.name), f.name)
+        elif f.kind == "rule":
+            r = js.field(v, f.name)
+            df = _with_calls(df, js.field(r, "predicates"), f"{f.name}_predicates")
+            df = _with_calls(df, js.field(r, "filters"), f"{f.name}_filters")
+            rule_ok = (
+                js.is_object(r)
+                & F.col(f"_ok_{f.name}_predicates")
+                & F.col(f"_ok_{f.name}_filters")
+                & js.optional(js.field(r, "endpoint"), js.is_string)
+            )
+            df = df.withColumn(f"_ok_{f.name}", F.when(js.absent_or_null(r), F.lit(True)).otherwise(F.coalesce(rule_ok, F.lit(False))))
     ok = js.is_object(v)
     for f in fields:
         ok = ok & _field_ok(v, f)
@@ -126,8 +143,8 @@ def ingest_routes(create_requests: DataFrame) -> Ingested:
         _value(v, ROUTE_FIELDS[4]).alias("disable_at"),
         _value(v, ROUTE_FIELDS[5]).alias("description"),
         _value(v, ROUTE_FIELDS[6]).alias("host_ids"),
-        rules.calls_value(js.field(v, "predicates")).alias("predicates"),
-        rules.calls_value(js.field(v, "filters")).alias("filters"),
+        F.col("_calls_predicates").alias("predicates"),
+        F.col("_calls_filters").alias("filters"),
         _value(v, ROUTE_FIELDS[9]).alias("endpoint"),
     )
     return Ingested(rows=rows, rejects=rejects)
@@ -173,8 +190,8 @@ def ingest_route_patches(patch_requests: DataFrame) -> Ingested:
         _value(v, ROUTE_PATCH_FIELDS[1]).alias("uses_common_filters"),
         _value(v, ROUTE_PATCH_FIELDS[2]).alias("host_ids"),
         has_route.alias("has_route"),
-        F.when(has_route, rules.calls_value(js.field(route, "predicates"))).alias("predicates"),
-        F.when(has_route, rules.calls_value(js.field(route, "filters"))).alias("filters"),
+        F.when(has_route, F.col("_calls_route_predicates")).alias("predicates"),
+        F.when(has_route, F.col("_calls_route_filters")).alias("filters"),
         F.when(has_route, F.variant_get(js.field(route, "endpoint"), "$", "string")).alias("endpoint"),
     )
     return Ingested(rows=rows, rejects=rejects)
