@@ -437,3 +437,8 @@ def audit_entries_job(spark: SparkSession, location: str) -> DataFrame:
     return submit.audit_entries(
         t.routes, t.paths, t.deleted_routes, t.audits, t.create_requests, t.patch_requests, t.delete_requests, t.callers
     )
+
+
+def route_text_sizes_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return reports.route_text_sizes(t.routes, t.paths, t.hosts)

@@ -201,3 +201,29 @@ def check_catalog(paths: DataFrame, routes: DataFrame, deleted_routes: DataFrame
             .select(F.lit(t).alias("table_name"), "check", "value", "rows")
         )
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def route_text_sizes(routes: DataFrame, paths: DataFrame, hosts: DataFrame, settings: CatalogSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Size of every route's compiled rule text: characters, lines, predicates and filters.
+
+    Large rules slow the proxy's parsing and bloat every snapshot and feed
+    poll; this finds them.  predicates counts the path and host predicates
+    too, filters the common ones when the route uses them.  Routes whose rule
+    does not parse give no row.
+    """
+    from waypost.operators.snapshot import effective_hosts
+
+    r = routes.select("route_id", "path_id", "name", "route_json", "uses_common_filters", F.col("host_ids").alias("route_host_ids"))
+    p = paths.select("path_id", "uri", F.col("host_ids").alias("path_host_ids"), "has_star", "is_regex")
+    joined = r.join(p, "path_id").withColumn("host_ids", effective_hosts(F.col("route_host_ids"), F.col("path_host_ids")))
+    compiled = compile_frame(joined, hosts, settings, keep=["route_id", "name", "uses_common_filters", "_rule"]).rows
+    common = len(settings.common_prepend) + len(settings.common_append)
+    text = F.col("eskip")
+    return compiled.select(
+        "route_id",
+        "name",
+        F.length(text).cast("bigint").alias("chars"),
+        (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("bigint").alias("lines"),
+        (F.size("_rule.predicates") + 2).cast("bigint").alias("predicates"),
+        (F.size("_rule.filters") + F.when(F.col("uses_common_filters"), F.lit(common)).otherwise(F.lit(0))).cast("bigint").alias("filters"),
+    )
