@@ -39,3 +39,28 @@ def test_lookups_mark_missing(spark):
     assert got == {1: ("t1", None), 2: (None, "RNF"), 3: (None, "RNF")}
     pids = spark.createDataFrame([(1,), (5,)], "path_id bigint")
     assert {r["path_id"]: r["code"] for r in joins.get_paths(paths, pids).collect()} == {1: None, 5: "PNF"}
+
+
+def test_search_pages_and_embeds(spark):
+    from tests.helpers import hosts_df
+
+    paths = paths_df(spark, [path_row(1, "/a", (1, 3, 9), team="t")])
+    routes = routes_df(spark, [route_row(i, 1, f"R{i}") for i in (4, 2, 9, 7)])
+    page = search.search_routes(routes, paths, {"owned_by_team": ["t"]}, limit=2, offset=1, embed=("path", "hosts", "bogus"), hosts=hosts_df(spark))
+    rows = page.collect()
+    assert [r["route_id"] for r in rows] == [4, 7]
+    assert rows[0]["path"]["id"] == 1 and rows[0]["path"]["host_ids"] == [1, 3, 9]
+    assert [h["id"] for h in rows[0]["hosts"]] == [1, 3]
+    assert "path" not in search.search_routes(routes, paths, {}).columns
+
+
+def test_read_access(spark):
+    from waypost.operators import policy
+
+    callers = spark.createDataFrame(
+        [("r", "t", True, False, False, False), ("a", "team_admin", False, False, False, True), ("s", "t", False, False, True, True)],
+        "uid string, team string, can_read boolean, can_write boolean, admin_scope boolean, is_admin boolean",
+    )
+    reqs = spark.createDataFrame([("r",), ("a",), ("s",), ("ghost",)], "uid string")
+    got = {r["uid"]: r["code"] for r in policy.read_access(reqs, callers).collect()}
+    assert got == {"r": None, "a": "AUTH1", "s": None, "ghost": "AUTH1"}

@@ -72,6 +72,17 @@ def with_caller(commands: DataFrame, caller_table: DataFrame) -> DataFrame:
     )
 
 
+def read_access(commands: DataFrame, caller_table: DataFrame, settings: CatalogSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """AUTH1 for read requests (column uid) whose caller has neither a read nor an admin scope.
+
+    An admin team alone is not enough to read.
+    """
+    c = caller_table.select("uid", "can_read", "admin_scope")
+    j = commands.join(c, "uid", "left")
+    ok = F.coalesce(F.col("can_read"), F.lit(False)) | F.coalesce(F.col("admin_scope"), F.lit(False))
+    return j.withColumn("code", F.when(~ok, F.lit(AUTH1))).drop("can_read", "admin_scope")
+
+
 def _route_action(path_exists: Column, owner: Column, team: Column, is_admin: Column, can_write: Column) -> Column:
     """Path exists (PNF); then admin passes; else owner (ITE) with write scope (AUTH1)."""
     return (
