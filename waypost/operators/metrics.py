@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.metric_keys import metric_key
+from waypost.operators.snapshot import ts_lit
 
 PERCENTILES = (0.5, 0.75, 0.95, 0.98, 0.99, 0.999)
 PERCENTILE_NAMES = ("p50", "p75", "p95", "p98", "p99", "p999")
@@ -82,8 +83,8 @@ def request_rates(
     if seconds <= 0:
         raise ValueError("now must be after start")
     n_ticks = math.ceil(seconds / TICK_SECONDS)
-    s_lit = F.lit(start).cast("timestamp_ntz")
-    n_lit = F.lit(now).cast("timestamp_ntz")
+    s_lit = ts_lit(start)
+    n_lit = ts_lit(now)
     k = keyed_requests(log).where((F.col("ts") >= s_lit) & (F.col("ts") < n_lit))
     tick = F.floor(F.timestamp_diff("MICROSECOND", s_lit, F.col("ts")) / F.lit(TICK_SECONDS * 1_000_000)) + 1
     k = k.withColumn("_tick", tick)

@@ -31,7 +31,8 @@ class CatalogRequestError(ValueError):
 
 
 def ts_lit(t: datetime) -> Column:
-    return F.lit(t).cast("timestamp_ntz")
+    """A timestamp_ntz literal; built from ISO text so no session time zone applies."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def effective_hosts(route_hosts: Column, path_hosts: Column) -> Column:
