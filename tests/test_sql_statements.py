@@ -1,4 +1,4 @@
-"""Jobs against the reference SQL statements, on the sf0.01 tables."""
+"""Jobs against the SQL statements of their results, on the sf0.01 tables."""
 
 import glob
 import math

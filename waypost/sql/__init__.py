@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the results of the catalog queries.
+"""SQL statements (DuckDB dialect) of the results of the catalog queries.
 
 Each file is named after the query it states and reads the stored tables as
 views under their own names, with the query's default parameters written in.
