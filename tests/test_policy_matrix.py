@@ -102,3 +102,29 @@ def test_path_patch_validation(spark):
     )
     got = {r["seq"]: (r["code"], r["reason"]) for r in validate.validate_path_patches(patches, paths, routes).collect()}
     assert got == {1: ("IPP", "stranded"), 2: ("EPH", "empty"), 3: ("IPP", "collision"), 4: (None, None), 5: (None, None), 6: (None, None)}
+
+
+def test_audit_entries_numbering_and_images(spark):
+    paths = paths_df(spark, [path_row(1, "/api/x", (1,), team="team1")])
+    routes = routes_df(spark, [route_row(5, 1, "old"), route_row(6, 1, "other", description="legacy")])
+    deleted = spark.createDataFrame([], "name string, deleted_at timestamp_ntz")
+    audits = spark.createDataFrame(
+        [(40, "x", "Route", 5, "create", AT, "")],
+        "audit_id bigint, user_id string, resource string, resource_id bigint, audit_type string, timestamp timestamp_ntz, entity string",
+    )
+    creates = spark.createDataFrame(
+        [(3, "writer1", AT, "route", json.dumps({"path_id": 1, "name": "fresh", "uses_common_filters": False})),
+         (1, "writer1", AT, "path", json.dumps({"uri": "/api/new", "host_ids": [2]}))],
+        CREATE,
+    )
+    patches = spark.createDataFrame([(2, "writer1", AT, "route", 5, json.dumps({"description": "d"}))], PATCH)
+    deletes = spark.createDataFrame([(4, "writer1", AT, "routes", None, "description=legacy")], DELETE)
+    out = submit.audit_entries(routes, paths, deleted, audits, creates, patches, deletes, callers(spark)).orderBy("audit_id").collect()
+    assert [(r["audit_id"], r["resource"], r["audit_type"]) for r in out] == [
+        (41, "Path", "create"), (42, "Route", "update"), (43, "Route", "create"), (44, "Route", "delete"),
+    ]
+    created = json.loads(out[2]["entity"])
+    assert created["ID"] == 7 and created["NAME"] == "fresh" and created["PATH_ID"] == 1 and created["HOST_IDS"] is None
+    assert created["ACTIVATE_AT"] == "2018-06-01T00:01:00"
+    assert json.loads(out[1]["entity"])["DESCRIPTION"] == "d" and out[3]["entity"] == "" and out[3]["resource_id"] == 6
+    assert json.loads(out[0]["entity"])["URI"] == "/api/new"
