@@ -64,3 +64,19 @@ def test_read_access(spark):
     reqs = spark.createDataFrame([("r",), ("a",), ("s",), ("ghost",)], "uid string")
     got = {r["uid"]: r["code"] for r in policy.read_access(reqs, callers).collect()}
     assert got == {"r": None, "a": "AUTH1", "s": None, "ghost": "AUTH1"}
+
+
+def test_taken_names_embed_path_and_view(spark):
+    from waypost.operators import views
+
+    paths = paths_df(spark, [path_row(1, "/a", (2, 1))])
+    routes = routes_df(spark, [route_row(1, 1, "x"), route_row(2, 1, "x"), route_row(3, 1, "y", '{"filters": null, "endpoint": ""}'), route_row(4, 1, "z", "nope")])
+    reqs = spark.createDataFrame([(10, "x"), (11, "X"), (12, "x "), (13, "y")], "seq bigint, name string")
+    got = sorted((r["seq"], r["route_id"]) for r in joins.taken_names(reqs, routes).collect())
+    assert got == [(10, 1), (10, 2), (13, 3)]
+    emb = {r["route_id"]: r["path"] for r in joins.embed_path(routes, paths).collect()}
+    assert emb[1]["id"] == 1 and emb[1]["host_ids"] == [2, 1] and emb[1]["uri"] == "/a"
+    view = views.route_view(routes)
+    rows = {r["route_id"]: r for r in view.rows.collect()}
+    assert set(rows) == {1, 2, 3} and rows[3]["filters"] == [] and rows[3]["predicates"] == [] and rows[3]["endpoint"] == ""
+    assert [r["route_id"] for r in view.quarantine.collect()] == [4]
