@@ -82,3 +82,11 @@ def test_patches(spark):
     pout = ingest.ingest_path_patches(pdf)
     assert {r["seq"] for r in pout.rows.collect()} == {1, 2}
     assert [r["seq"] for r in pout.rejects.collect()] == [3]
+
+
+def test_text_after_the_value_is_refused(spark):
+    good = json.dumps({"path_id": 1, "name": "n", "uses_common_filters": True})
+    bodies = [good, f" {good}\n", f"{good} x", good + "}", good + "]", f"{good},{good}", f'{good},"end"]', "", None]
+    out = ingest.ingest_routes(creates(spark, bodies))
+    assert {r["seq"] for r in out.rows.collect()} == {1, 2}
+    assert {(r["seq"], r["code"]) for r in out.rejects.collect()} == {(i, "UNMAR1") for i in range(3, 10)}

@@ -81,3 +81,9 @@ def test_parsed_values_and_defaults(spark):
     assert r["predicates"] == []
     assert [(c["name"], [(a["value"], a["type"]) for a in c["args"]]) for c in r["filters"]] == [("f", [("1", "number")])]
     assert r["endpoint"] == ""
+
+
+def test_text_after_a_stored_rule_is_refused(spark):
+    texts = ["{}", "{} ", "{} x", "{}}", "{}]", "{},{}"]
+    rows = rules.with_parsed_rule(spark.createDataFrame([(t,) for t in texts], "route_json string")).select("route_json", "_rule.ok").collect()
+    assert {r["route_json"] for r in rows if r["ok"]} == {"{}", "{} "}

@@ -3,7 +3,7 @@
 Spark's from_json is lenient: it turns a number into text for a string field
 and fills missing fields with nulls.  Request bodies and stored rules must be
 rejected when a field has the wrong JSON type, so bodies are parsed once with
-try_parse_json and every field's type is tested with schema_of_variant before
+parse_whole and every field's type is tested with schema_of_variant before
 the typed value is extracted with variant_get.  All of this stays inside
 built-in expressions.
 """
@@ -16,6 +16,25 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def parse_whole(text: Column) -> Column:
+    """The variant of text that is one JSON value and nothing else, else null.
+
+    try_parse_json stops after the first value and ignores what follows.  The
+    text is therefore parsed as the first of two array elements, the second
+    being the text's own hash: anything after the first value leaves no such
+    pair.
+    """
+    seal = F.hex(F.xxhash64(text))
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    pair = F.try_variant_get(sealed, "$", "array<variant>")
+
+    def first(p: Column) -> Column:
+        ends = F.try_variant_get(F.get(p, F.lit(1)), "$", "string") == seal
+        return F.when((F.size(p) == 2) & ends, F.get(p, F.lit(0)))
+
+    return F.get(F.transform(F.array(pair), first), F.lit(0))
+
+
 def vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -68,7 +87,7 @@ def present(v: Column) -> Column:
 
 # ISO local date-time: date, 'T', hours and minutes, optional seconds and
 # fraction, no zone.
-ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
+ISO_LOCAL_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?\z"
 
 
 def local_time(v: Column) -> Column:

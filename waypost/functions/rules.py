@@ -115,7 +115,7 @@ def with_parsed_rule(df: DataFrame, text_col: str = "route_json", out: str = "_r
     then null.  Missing lists become []; the endpoint is null when absent or
     JSON null.
     """
-    staged = _stage(df, _rv=F.try_parse_json(F.col(text_col)))
+    staged = _stage(df, _rv=js.parse_whole(F.col(text_col)))
     # One cast both tests that the document is an object (else null) and
     # picks its three fields; JSON null stays a variant null, absent is NULL.
     staged = _stage(staged, _rs=F.try_variant_get(F.col("_rv"), "$", RULE_FIELDS))
@@ -159,7 +159,7 @@ def parse_rule(text: Column) -> Column:
     Large tables should use with_parsed_rule, which evaluates the same checks
     in stages.
     """
-    v = F.try_parse_json(text)
+    v = js.parse_whole(text)
     ok = F.coalesce(rule_ok(v), F.lit(False))
     return F.struct(
         ok.alias("ok"),

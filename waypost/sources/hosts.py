@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A host id is written as a decimal integer: an optional '-' and digits only.
-HOST_ID_PATTERN = r"^-?[0-9]+$"
+HOST_ID_PATTERN = r"\A-?[0-9]+\z"
 
 
 def list_hosts(host_entries: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def _with_calls(df: DataFrame, source: Column, name: str) -> DataFrame:
 
 def _parse(requests: DataFrame, kind: str, fields: list[Field], keep: list[str]):
     df = requests.where(F.col("kind") == kind).dropDuplicates(["seq"])
-    df = df.select("*", F.inline(F.array(F.struct(F.try_parse_json(F.col("body")).alias("_v")))))
+    df = df.select("*", F.inline(F.array(F.struct(js.parse_whole(F.col("body")).alias("_v")))))
     v = F.col("_v")
     for f in fields:
         if f.kind == "calls":

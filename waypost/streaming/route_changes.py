@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,10 +113,12 @@ def start_routing_table_stream(
 
     def last_applied() -> int:
         try:
-            row = spark.read.parquet(applied_log).agg(F.max("tick").alias("m")).collect()[0]
-        except Exception:
-            return 0
-        return int(row["m"]) if row["m"] is not None else 0
+            log = spark.read.parquet(applied_log)
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return 0  # no poll was applied yet
+            raise
+        return log.agg(F.coalesce(F.max("tick"), F.lit(0))).first()[0]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         done = last_applied()
