@@ -10,9 +10,9 @@ a document with a smaller doc_id.  Every word of such a window is removed.
    document with the smallest doc_id owns such a window.  Runs of its windows
    are cut out as passages, for each shard of documents where they recur.
 3. Automata.  Each shard of documents compiles one automaton from the passages
-   sent to it and streams its documents through it.  A passage goes in as
-   blocks of words short enough that each window holds a whole block.  Where a
-   block is found, document and passage are compared word by word, and equal
+   sent to it and streams its documents through it.  A passage goes in as short
+   blocks of words, so many that each window holds a whole one.  Where a
+   block seems to be, document and passage are compared word by word, and equal
    runs of `window` words or more are removed.
 
 So a document meets only the automaton of its own shard, which holds only what
@@ -25,6 +25,7 @@ the same doc_id remove nothing from each other.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 import ahocorasick
@@ -44,10 +45,13 @@ class PhraseSettings:
     #: Text of a shard of documents.
     shard_bytes: int = 8 << 20
 
+    #: Words of the blocks that go into an automaton.
+    block: int = 5
+
     @property
-    def block(self) -> int:
-        """The longest blocks of which every window holds a whole one."""
-        return (self.window + 1) // 2
+    def stride(self) -> int:
+        """From block to block, so that every window of a passage holds a whole one."""
+        return self.window - self.block + 1
 
 
 def window_hashes(words: Words, settings: PhraseSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,6 +77,9 @@ def first_and_last(keys: np.ndarray, docs: np.ndarray, shards: np.ndarray) -> di
     return {"key": keys[at[:-1]].view(np.int64), "shard": shards[at[:-1]], "first": docs[at[:-1]], "last": docs[at[1:] - 1]}
 
 
+#: Letters of a word in the automata.
+LETTERS = 3
+
 SEEN = "key bigint, shard bigint, first bigint, last bigint"
 
 
@@ -158,9 +165,18 @@ def cut_passages(docs: DataFrame, windows: DataFrame, settings: PhraseSettings)
     )
 
 
-def word_texts(words: Words, start: int, end: int) -> list[str]:
-    data = words.data[words.starts[start] : words.ends[end - 1]].tobytes() if end > start else b""
-    return [w.decode() for w in data.split()]
+def word_bytes(words: Words, start: int, end: int) -> list[bytes]:
+    return words.data[words.starts[start] : words.ends[end - 1]].tobytes().split() if end > start else []
+
+
+def spelled(hashes: np.ndarray) -> str:
+    """Every word as LETTERS letters out of 64, taken from its hash.
+
+    Automata read these instead of the words: they are shorter, and two words
+    rarely begin alike, which keeps the automaton's branches short.
+    """
+    shifts = np.arange(LETTERS, dtype=np.uint64) * np.uint64(6)
+    return ((hashes[:, None] >> shifts) % np.uint64(64) + np.uint64(48)).astype(np.uint8).tobytes().decode("latin-1")
 
 
 def repeated_words(words: Words, order: np.ndarray, passages: pa.Table, settings: PhraseSettings) -> np.ndarray:
@@ -170,11 +186,11 @@ def repeated_words(words: Words, order: np.ndarray, passages: pa.Table, settings
         return covered
     known = split_words(*text_bytes(passages["passage"]))
     known_hashes, hashes, firsts = hash_words(known), hash_words(words), passages["first"].to_numpy()
+    known_text, text = spelled(known_hashes), spelled(hashes)
     blocks: dict[str, list] = {}
-    for k, (a, b) in enumerate(zip(known.bounds[:-1], known.bounds[1:], strict=True)):
-        parts = word_texts(known, a, b)
-        for i in range(0, len(parts) - settings.block + 1, settings.block):
-            blocks.setdefault(f" {' '.join(parts[i : i + settings.block])} ", []).append((k, int(a) + i))
+    for k, (a, b) in enumerate(zip(known.bounds[:-1].tolist(), known.bounds[1:].tolist(), strict=True)):
+        for i in range(a, b - settings.block + 1, settings.stride):
+            blocks.setdefault(known_text[LETTERS * i : LETTERS * (i + settings.block)], []).append((k, i))
     automaton = ahocorasick.Automaton()
     for block, places in blocks.items():
         automaton.add_word(block, places)
@@ -182,11 +198,14 @@ def repeated_words(words: Words, order: np.ndarray, passages: pa.Table, settings
     for d, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
         if b - a < settings.window:
             continue
-        parts = word_texts(words, a, b)
-        ends = np.cumsum([len(w) + 1 for w in parts])
         compared = set()
-        for end, places in automaton.iter(f" {' '.join(parts)} "):
-            at = int(a) + int(np.searchsorted(ends, end)) + 1 - settings.block
+        for end, places in automaton.iter(text[LETTERS * a : LETTERS * b]):
+            last, within = divmod(end, LETTERS)
+            if within != LETTERS - 1:
+                continue
+            at = int(a) + last + 1 - settings.block
+            if covered[max(a, at + settings.block - settings.window) : min(b, at + settings.window)].all():
+                continue  # every window around this block is removed already
             for k, place in places:
                 if firsts[k] >= order[d] or (k, at - place) in compared:
                     continue
@@ -210,9 +229,9 @@ def strip_passages(docs: DataFrame, passages: DataFrame, settings: PhraseSetting
         removed = np.concatenate([[0], np.cumsum(covered)])[words.bounds]
         kept = []
         for a, b, n in zip(words.bounds[:-1], words.bounds[1:], np.diff(removed), strict=True):
-            parts = word_texts(words, a, b)
-            kept.append(" ".join(parts if not n else [w for w, out in zip(parts, covered[a:b], strict=True) if not out]))
-        return pa.table({"row": texts["row"], "n_words": words.counts, "n_removed": np.diff(removed), "kept_text": pa.array(kept, pa.string())})
+            parts = word_bytes(words, a, b)
+            kept.append(b" ".join(parts if not n else itertools.compress(parts, ~covered[a:b])))
+        return pa.table({"row": texts["row"], "n_words": words.counts, "n_removed": np.diff(removed), "kept_text": pa.array(kept, pa.binary()).cast(pa.string())})
 
     return docs.groupBy("shard").cogroup(passages.groupBy("shard")).applyInArrow(make, "row bigint, n_words bigint, n_removed bigint, kept_text string")
 

@@ -28,7 +28,7 @@ def saved(df: DataFrame) -> DataFrame:
     executors that did it.
     """
     folder = work_folder(df.sparkSession)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
