@@ -189,8 +189,12 @@ def table_lines(table: Element) -> list[str]:
 
 
 def page_text(html: str | None) -> str:
+    html = html or ""
+    cut = html.rfind("<")
+    if cut > html.rfind(">") and html[cut + 1 : cut + 2].isalpha() | html.startswith(("</", "<!"), cut):
+        html = html[:cut]  # a tag that the page's end cuts off
     builder = TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(html)
     builder.close()
     out = Layout()
     if builder.root.shown:
