@@ -2,18 +2,17 @@
 
 A location is a folder holding one Parquet table per name (paths.parquet,
 routes.parquet, ...).  Parameters take their documented defaults; call the
-operator functions directly for other values.  Jobs that also produce side
-outputs (quarantined rules, rejected bodies, next tables, audit rows) return
-their main result here; the operator functions return all outputs.
+operator functions directly for other values.  Jobs with several outputs (quarantined
+rules, rejected bodies, next tables, audit rows) write all of them to a new
+folder, see outputs.py, and return their main result as stored there.
 """
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waypost import outputs
 from waypost.operators import collisions, feed, joins, metrics, policy, reports, search, snapshot, validate, views
 from waypost.plans import submit
 from waypost.settings import DEFAULT_SETTINGS
@@ -41,6 +40,26 @@ class _Tables:
         return policy.callers(self.principals, self.memberships, self.apps, DEFAULT_SETTINGS)
 
 
+def _stored_rows(spark: SparkSession, job: str, result: ingest.Ingested | snapshot.Compiled) -> DataFrame:
+    """Write a result's rows and the ones it refused; return the rows."""
+    refused = {"rejects": result.rejects} if isinstance(result, ingest.Ingested) else {"quarantine": result.quarantine}
+    return outputs.store(outputs.new_folder(spark, job), rows=result.rows, **refused)["rows"]
+
+
+def _stored_lines(spark: SparkSession, job: str, lines: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:
+    """Write lines as text files, and quarantined rows as a table; return the lines."""
+    folder = outputs.new_folder(spark, job)
+    export.write_lines(lines, f"{folder}/lines")
+    if quarantine is not None:
+        outputs.store(folder, quarantine=quarantine)
+    return spark.read.text(f"{folder}/lines").withColumnRenamed("value", "line")
+
+
+def _stored_verdicts(spark: SparkSession, job: str, applied: submit.Applied) -> DataFrame:
+    """Write a batch's verdicts, next tables, audit rows and rejects; return the verdicts."""
+    return submit.write_applied(applied, outputs.new_folder(spark, job))["verdicts"]
+
+
 # --- scans and sources -----------------------------------------------------
 
 
@@ -80,33 +99,35 @@ def upgrade_snapshot_rows(old_paths: DataFrame, old_routes: DataFrame) -> DataFr
 
 
 def ingest_routes_job(spark: SparkSession, location: str) -> DataFrame:
-    return ingest.ingest_routes(_Tables(spark, location).create_requests).rows
+    return _stored_rows(spark, "ingest_routes", ingest.ingest_routes(_Tables(spark, location).create_requests))
 
 
 def ingest_paths_job(spark: SparkSession, location: str) -> DataFrame:
-    return ingest.ingest_paths(_Tables(spark, location).create_requests).rows
+    return _stored_rows(spark, "ingest_paths", ingest.ingest_paths(_Tables(spark, location).create_requests))
 
 
 def ingest_route_patches_job(spark: SparkSession, location: str) -> DataFrame:
-    return ingest.ingest_route_patches(_Tables(spark, location).patch_requests).rows
+    return _stored_rows(spark, "ingest_route_patches", ingest.ingest_route_patches(_Tables(spark, location).patch_requests))
 
 
 def ingest_path_patches_job(spark: SparkSession, location: str) -> DataFrame:
-    return ingest.ingest_path_patches(_Tables(spark, location).patch_requests).rows
+    return _stored_rows(spark, "ingest_path_patches", ingest.ingest_path_patches(_Tables(spark, location).patch_requests))
 
 
 def export_routes_json_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
-    return export.routes_json_lines(t.routes, t.paths, t.hosts).rows
+    made = export.routes_json_lines(t.routes, t.paths, t.hosts)
+    return _stored_lines(spark, "export_routes", made.rows, made.quarantine)
 
 
 def export_paths_json_job(spark: SparkSession, location: str) -> DataFrame:
-    return export.paths_json_lines(_Tables(spark, location).paths)
+    return _stored_lines(spark, "export_paths", export.paths_json_lines(_Tables(spark, location).paths))
 
 
 def export_feed_json_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
-    return export.feed_json_lines(feed.updated_routes(t.routes, t.paths, t.deleted_routes, t.hosts).rows)
+    made = feed.updated_routes(t.routes, t.paths, t.deleted_routes, t.hosts)
+    return _stored_lines(spark, "export_feed", export.feed_json_lines(made.rows), made.quarantine)
 
 
 # --- snapshot and feed -----------------------------------------------------
@@ -114,12 +135,13 @@ def export_feed_json_job(spark: SparkSession, location: str) -> DataFrame:
 
 def current_routes_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
-    return snapshot.current_routes(t.routes, t.paths, t.deleted_routes, t.hosts).rows
+    snap = snapshot.current_routes(t.routes, t.paths, t.deleted_routes, t.hosts)
+    return snapshot.write_snapshot(snap, outputs.new_folder(spark, "current_routes"))["rows"]
 
 
 def compile_routes_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
-    return snapshot.compile_routes(t.routes, t.paths, t.hosts).rows
+    return _stored_rows(spark, "compile_routes", snapshot.compile_routes(t.routes, t.paths, t.hosts))
 
 
 def active_routes_job(spark: SparkSession, location: str) -> DataFrame:
@@ -148,7 +170,7 @@ def changed_routes_job(spark: SparkSession, location: str) -> DataFrame:
 
 def updated_routes_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
-    return feed.updated_routes(t.routes, t.paths, t.deleted_routes, t.hosts).rows
+    return _stored_rows(spark, "updated_routes", feed.updated_routes(t.routes, t.paths, t.deleted_routes, t.hosts))
 
 
 def last_update_job(spark: SparkSession, location: str) -> DataFrame:
@@ -201,7 +223,7 @@ def embed_hosts_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def route_view_job(spark: SparkSession, location: str) -> DataFrame:
-    return views.route_view(_Tables(spark, location).routes).rows
+    return _stored_rows(spark, "route_view", views.route_view(_Tables(spark, location).routes))
 
 
 def taken_names_job(spark: SparkSession, location: str) -> DataFrame:
@@ -289,32 +311,38 @@ def authorize_commands_job(spark: SparkSession, location: str) -> DataFrame:
 
 def submit_route_creates_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
-    return submit.submit_route_creates(t.routes, t.paths, t.audits, t.create_requests, t.callers).verdicts
+    applied = submit.submit_route_creates(t.routes, t.paths, t.audits, t.create_requests, t.callers)
+    return _stored_verdicts(spark, "submit_route_creates", applied)
 
 
 def submit_path_creates_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
-    return submit.submit_path_creates(t.paths, t.audits, t.create_requests, t.callers).verdicts
+    applied = submit.submit_path_creates(t.paths, t.audits, t.create_requests, t.callers)
+    return _stored_verdicts(spark, "submit_path_creates", applied)
 
 
 def submit_route_patches_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
-    return submit.submit_route_patches(t.routes, t.paths, t.audits, t.patch_requests, t.callers).verdicts
+    applied = submit.submit_route_patches(t.routes, t.paths, t.audits, t.patch_requests, t.callers)
+    return _stored_verdicts(spark, "submit_route_patches", applied)
 
 
 def submit_route_deletes_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
-    return submit.submit_route_deletes(t.routes, t.paths, t.deleted_routes, t.audits, t.delete_requests, t.callers).verdicts
+    applied = submit.submit_route_deletes(t.routes, t.paths, t.deleted_routes, t.audits, t.delete_requests, t.callers)
+    return _stored_verdicts(spark, "submit_route_deletes", applied)
 
 
 def submit_path_deletes_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
-    return submit.submit_path_deletes(t.paths, t.routes, t.audits, t.delete_requests, t.callers).verdicts
+    applied = submit.submit_path_deletes(t.paths, t.routes, t.audits, t.delete_requests, t.callers)
+    return _stored_verdicts(spark, "submit_path_deletes", applied)
 
 
 def submit_bulk_route_deletes_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
-    return submit.submit_bulk_route_deletes(t.routes, t.paths, t.deleted_routes, t.audits, t.delete_requests, t.callers).verdicts
+    applied = submit.submit_bulk_route_deletes(t.routes, t.paths, t.deleted_routes, t.audits, t.delete_requests, t.callers)
+    return _stored_verdicts(spark, "submit_bulk_route_deletes", applied)
 
 
 # --- metrics ------------------------------------------------------------------
@@ -370,7 +398,10 @@ def routes_per_host_job(spark: SparkSession, location: str) -> DataFrame:
 
 def host_routing_tables_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
-    return reports.host_routing_tables(t.routes, t.paths, t.hosts).rows
+    made = reports.host_routing_tables(t.routes, t.paths, t.hosts)
+    folder = outputs.new_folder(spark, "host_routing_tables")
+    outputs.store(folder, quarantine=made.quarantine)
+    return reports.write_host_routing_tables(made.rows, f"{folder}/hosts")
 
 
 def endpoint_usage_job(spark: SparkSession, location: str) -> DataFrame:
@@ -401,14 +432,16 @@ def submit_path_patches_job(spark: SparkSession, location: str) -> DataFrame:
     from waypost.plans.path_patches import submit_path_patches
 
     t = _Tables(spark, location)
-    return submit_path_patches(t.paths, t.routes, t.audits, t.patch_requests, t.callers).verdicts
+    applied = submit_path_patches(t.paths, t.routes, t.audits, t.patch_requests, t.callers)
+    return _stored_verdicts(spark, "submit_path_patches", applied)
 
 
 def apply_changes_job(spark: SparkSession, location: str) -> DataFrame:
     from waypost.operators import routing_table
 
     t = _Tables(spark, location)
-    return routing_table.apply_changes(t.routes, t.paths, t.deleted_routes, t.hosts)
+    table, polls = routing_table.start_and_polls(t.routes, t.paths, t.deleted_routes, t.hosts)
+    return routing_table.write_versions(table, polls, outputs.new_folder(spark, "apply_changes"))
 
 
 def snapshot_drift_job(spark: SparkSession, location: str) -> DataFrame:
@@ -434,9 +467,10 @@ def stream_routing_table_job(spark: SparkSession, location: str) -> DataFrame:
 
 def audit_entries_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
-    return submit.audit_entries(
+    entries = submit.audit_entries(
         t.routes, t.paths, t.deleted_routes, t.audits, t.create_requests, t.patch_requests, t.delete_requests, t.callers
     )
+    return outputs.store(outputs.new_folder(spark, "audit_entries"), audits_appended=entries)["audits_appended"]
 
 
 def route_text_sizes_job(spark: SparkSession, location: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from waypost import schemas
 from waypost.functions import checks, rules
 from waypost.operators.snapshot import DEFAULT_NOW, active_filter, active_routes, compile_frame, ts_lit
+from waypost.outputs import read_back
 from waypost.settings import DEFAULT_SETTINGS, CatalogSettings
 
 
@@ -100,9 +101,13 @@ def host_routing_tables(
     return Compiled(rows=rows, quarantine=compiled.quarantine)
 
 
-def write_host_routing_tables(rows: DataFrame, location: str, mode: str = "errorifexists") -> None:
-    """One table partitioned by host_id, so a proxy of one host reads only its folder."""
-    rows.repartition("host_id").write.mode(mode).partitionBy("host_id").parquet(location)
+def write_host_routing_tables(rows: DataFrame, location: str, mode: str = "errorifexists") -> DataFrame:
+    """One table partitioned by host_id, so a proxy of one host reads only its folder; returns it as stored.
+
+    Tasks take ranges of (host_id, route_id): a large host is written by several, small ones share a task.
+    """
+    rows.repartitionByRange("host_id", "route_id").write.mode(mode).partitionBy("host_id").parquet(location)
+    return read_back(rows, location)
 
 
 def endpoint_usage(routes: DataFrame, paths: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:

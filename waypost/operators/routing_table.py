@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from waypost.operators.feed import _classified_live, _deletes
 from waypost.operators.snapshot import compile_frame, current_routes, ts_lit
+from waypost.outputs import read_back
 from waypost.settings import DEFAULT_SETTINGS, CatalogSettings
 
 ONE_MICROSECOND = timedelta(microseconds=1)
@@ -96,6 +97,21 @@ POLL_START = datetime(2018, 5, 1)
 POLL_DAYS = 31
 
 
+def start_and_polls(
+    routes: DataFrame,
+    paths: DataFrame,
+    deleted_routes: DataFrame,
+    hosts: DataFrame,
+    start: datetime = POLL_START,
+    days: int = POLL_DAYS,
+    settings: CatalogSettings = DEFAULT_SETTINGS,
+) -> tuple[DataFrame, DataFrame]:
+    """The routing table of the snapshot at start, and the daily polls that follow it."""
+    table = routing_table(current_routes(routes, paths, deleted_routes, hosts, now=start, settings=settings).rows)
+    polls = feed_for_ticks(routes, paths, deleted_routes, hosts, daily_ticks(start, days), settings).rows
+    return table, polls
+
+
 def apply_changes(
     routes: DataFrame,
     paths: DataFrame,
@@ -106,24 +122,24 @@ def apply_changes(
     settings: CatalogSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The routing table of the snapshot at start after the daily polls that follow it."""
-    table = routing_table(current_routes(routes, paths, deleted_routes, hosts, now=start, settings=settings).rows)
-    polls = feed_for_ticks(routes, paths, deleted_routes, hosts, daily_ticks(start, days), settings).rows
-    return apply_polls(table, polls)
+    return apply_polls(*start_and_polls(routes, paths, deleted_routes, hosts, start, days, settings))
 
 
-def write_versions(table: DataFrame, polls: DataFrame, location: str, mode: str = "errorifexists") -> None:
-    """Apply polls one at a time in tick order, writing the table after each as version=<tick>.
+def write_versions(table: DataFrame, polls: DataFrame, location: str, mode: str = "errorifexists") -> DataFrame:
+    """Apply polls one at a time in tick order, writing the table after each as versions/version=<tick>.
 
-    Each version is read back before the next poll, so lineage stays short.
+    The feed is written once, by tick, so each poll reads only its own rows.
+    Returns the last version, or the table itself if no poll has rows.
     """
-    spark = table.sparkSession
-    ticks = [r["tick"] for r in polls.select("tick").distinct().orderBy("tick").collect()]
+    polls.write.mode(mode).partitionBy("tick").parquet(f"{location}/polls")
+    feed = read_back(polls, f"{location}/polls")
     current = table
-    for t in ticks:
-        nxt = apply_poll(current, polls.where(F.col("tick") == t).drop("tick"))
-        path = f"{location}/version={t}"
-        nxt.write.mode(mode).parquet(path)
-        current = spark.read.parquet(path)
+    for t in [r["tick"] for r in feed.select("tick").distinct().orderBy("tick").collect()]:
+        changed = apply_poll(current, feed.where(F.col("tick") == t).drop("tick"))
+        path = f"{location}/versions/version={t}"
+        changed.write.mode(mode).parquet(path)
+        current = read_back(changed, path)
+    return current
 
 
 def snapshot_drift(

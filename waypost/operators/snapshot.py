@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions import hostmap, rules
+from waypost.outputs import store
 from waypost.settings import DEFAULT_SETTINGS, CatalogSettings
 
 DEFAULT_NOW = datetime(2018, 6, 1)
@@ -240,10 +241,7 @@ def current_routes(
     return Snapshot(rows=rows, quarantine=compiled.quarantine, now=now, last_update=last_update(routes, paths, deleted_routes))
 
 
-def write_snapshot(snapshot: Snapshot, location: str, mode: str = "errorifexists") -> None:
-    """Write the rows, the quarantined routes and the snapshot header as tables."""
-    snapshot.rows.write.mode(mode).parquet(f"{location}/rows")
-    snapshot.quarantine.write.mode(mode).parquet(f"{location}/quarantine")
-    snapshot.last_update.select(ts_lit(snapshot.now).alias("now"), "last_update").write.mode(mode).parquet(
-        f"{location}/header"
-    )
+def write_snapshot(snapshot: Snapshot, location: str, mode: str = "errorifexists") -> dict[str, DataFrame]:
+    """Write the rows, the quarantined routes and the snapshot header as tables; returns them as stored."""
+    header = snapshot.last_update.select(ts_lit(snapshot.now).alias("now"), "last_update")
+    return store(location, mode, rows=snapshot.rows, quarantine=snapshot.quarantine, header=header)
