@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-from waypost.llm.work import numbered, work_folder
+from waypost.llm.work import numbered, saved, work_folder
 
 RECORD = (
     "record_type string, record_id string, target_uri string, refers_to string, "
@@ -246,7 +246,8 @@ def page_records(pages: DataFrame, least_revisit: int = 1000) -> DataFrame:
     prints = full.select(row, "page_id", "record_id", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("length"))
     large = prints.where(F.col("length") >= least_revisit)
     groups = large.groupBy("digest").agg(F.max(F.struct("page_id", row, "record_id")).alias("keep"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = large.join(groups, "digest").where(F.col(row) != F.col(f"keep.{row}")).select(row, F.col("keep.record_id").alias("refers_to"))
+    # saved, so that its size is known: few copies are sent to the payloads, and these move only for many
+    copies = saved(large.join(groups, "digest").where(F.col(row) != F.col(f"keep.{row}")).select(row, F.col("keep.record_id").alias("refers_to")))
     revisit = F.col("refers_to").isNotNull()
     return full.join(copies, row, "left").select(
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
