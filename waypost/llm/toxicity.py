@@ -85,25 +85,24 @@ def _hashes(terms: list[str]) -> np.ndarray:
     return np.sort(hash_words(split_words(data, offsets, NOT_WORD)))
 
 
-def _stems(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the first `length` bytes of the longer words, and which words those are."""
-    which = np.flatnonzero(words.ends - words.starts > length)
-    cut = Words(words.data, words.starts[which], words.starts[which] + length, np.zeros(1, np.int64))
-    return hash_words(cut, fold_case=True), which
-
-
 def _terms(words: Words, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words and stems, and their words."""
-    parts = [(hash_words(words, fold_case=True), np.arange(len(words)))] + [_stems(words, n) for n in settings.stem_lengths]
-    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+    """Hashes of all words and of the first bytes of the longer ones, and their words."""
+    hashes, *stems = hash_words(words, True, settings.stem_lengths)
+    longer = [np.flatnonzero(words.ends - words.starts > n) for n in settings.stem_lengths]
+    return np.concatenate([hashes, *[h[which] for h, which in zip(stems, longer, strict=True)]]), np.concatenate([np.arange(len(words)), *longer])
 
 
 def _found(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which hashes are in the sorted array `known`, and where."""
-    if not len(known):
-        return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
-    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    return known[at] == hashes, at
+    """Which hashes are in the sorted array `known`, and where those are."""
+    found, at = np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
+    if len(known):
+        # most hashes differ from all known ones in their last bits already
+        ends = np.zeros(1 << 16, bool)
+        ends[known.astype(np.uint16)] = True
+        maybe = np.flatnonzero(ends[hashes.astype(np.uint16)])
+        at[maybe] = np.minimum(np.searchsorted(known, hashes[maybe]), len(known) - 1)
+        found[maybe] = known[at[maybe]] == hashes[maybe]
+    return found, at
 
 
 def learn_stems(sample: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +166,10 @@ def text_features(column: pa.Array, stem_hashes: np.ndarray, stem_weights: np.nd
     loose = split_words(data, offsets, _DISGUISED_WORD_ENDS)
     signs = np.concatenate([[0], np.cumsum(_DISGUISE_SIGNS[data])])
     odd = np.flatnonzero(signs[loose.ends] > signs[loose.starts])
-    plain = hash_words(Words(_UNDISGUISED[data], loose.starts[odd], loose.ends[odd], np.zeros(1, np.int64)))
+    lengths = loose.ends[odd] - loose.starts[odd]
+    ends = np.cumsum(lengths)
+    letters = data[np.repeat(loose.ends[odd] - ends, lengths) + np.arange(lengths.sum())]
+    plain = hash_words(Words(_UNDISGUISED[letters], ends - lengths, ends, np.zeros(1, np.int64)))
     disguised = per_text(loose.owners()[odd][_found(plain, _hashes(INSULTS))[0]])
 
     share = lambda of: np.diff(np.concatenate([[0], np.cumsum(of)])[offsets]) / np.maximum(np.diff(offsets), 1)

@@ -20,7 +20,7 @@ WHITESPACE[[0x20, *range(0x09, 0x0E)]] = True
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[65:91] += 32
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 16
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -91,9 +91,13 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
-def hash_words(words: Words, fold_case: bool = False) -> np.ndarray:
-    """A 64-bit hash of each word's bytes, the same in every batch and process."""
-    out = np.zeros(len(words), dtype=np.uint64)
+def hash_words(words: Words, fold_case: bool = False, stems: tuple[int, ...] = ()) -> np.ndarray:
+    """A 64-bit hash of each word's bytes, the same in every batch and process.
+
+    With `stems`, the first row of the result is that, and one more for each
+    length hashes the words cut to so many bytes.
+    """
+    out = np.zeros((1 + len(stems), len(words)), dtype=np.uint64)
     at = 0
     while at < len(words):
         start = words.starts[at]
@@ -106,9 +110,11 @@ def hash_words(words: Words, fold_case: bool = False) -> np.ndarray:
         sums = np.zeros(len(piece) + 1, dtype=np.uint64)
         np.cumsum(values, out=sums[1:])
         a, b = words.starts[at:stop] - start, words.ends[at:stop] - start
-        out[at:stop] = mix((sums[b] - sums[a]) * inverse[a] + (b - a).astype(np.uint64))
+        before, shift = sums[a], inverse[a]
+        for row, end in zip(out, [b, *[np.minimum(b, a + n) for n in stems]], strict=True):
+            row[at:stop] = mix((sums[end] - before) * shift + (end - a).astype(np.uint64))
         at = stop
-    return out
+    return out if stems else out[0]
 
 
 def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
