@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from waypost.llm.decontaminate import drop_contaminated
 from waypost.llm.exact_dedup import drop_copies
 from waypost.llm.mixing import MixSettings, mixed_blocks, plan_mix
-from waypost.llm.near_dedup import drop_near_copies
+from waypost.llm.near_dedup import NearSettings, drop_near_copies
 from waypost.llm.toxicity import drop_toxic
 from waypost.llm.work import saved
 
 #: Training blocks of the mix are longer than those of a report on it.
 MIX = MixSettings(block_words=256, shard_blocks=1024)
+#: Near copies teach nothing new from four fifths of common text on.  With 60 bands, one such pair in a million is missed.
+NEAR = NearSettings(similarity=80, bands=60)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return drop_near_copies(docs)
+    return drop_near_copies(docs, NEAR)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

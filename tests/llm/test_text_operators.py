@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from waypost.llm import decontaminate, exact_dedup, mixing, near_dedup, phrase_dedup
 
 DOCS = "doc_id bigint, text string, source string, ROW_NUMBER int, shard string"
@@ -98,6 +99,14 @@ def test_near_copies(docs, rows):
     assert by_id(near_dedup.group_near_copies(docs, small_blocks)[0], "n_shingles", "component_id") == found
 
 
+def test_corpus_keeps_no_near_copies(spark):
+    words = [f"w{i}" for i in range(104)]
+    changed = lambda n: " ".join(words[: 104 - n] + [f"x{i}" for i in range(n)])
+    # 100 runs of five words each; the second text shares 90 of 110 with the first, the third 60 of 141
+    table = spark.createDataFrame([(1, changed(0)), (2, changed(10)), (3, "other " + changed(40))], "doc_id bigint, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.without_near_copies(spark, table, "").collect()} == {1, 3}
+
+
 def test_repeated_passages(docs, rows):
     first, texts = {}, sorted((i, SPACED.findall(t or "")) for i, t, *_ in rows)
     windows = lambda w: [tuple(w[k : k + 13]) for k in range(len(w) - 12)]
