@@ -70,13 +70,20 @@ def test_surrogates_keep_kind_and_identity(spark):
     rows = {r["doc_id"]: r for r in surrogates.replace_entities(table, b"key").collect()}
     before, after = list(surrogates.entities(text)), list(surrogates.entities(rows[1]["text"]))
     assert [e[2] for e in before] == [e[2] for e in after] and len(before) == 7
-    assert not {e[3] for e in before} & {e[3] for e in after} - {"anna"}
+    assert not {e[3] for e in before} & {e[3] for e in after}
     assert after[0][3] == after[4][3]
     other = [e[3] for e in surrogates.entities(rows[2]["text"])]
     assert other == [after[1][3], after[2][3]] and rows[2]["text"].split("@")[0].isupper()
     assert rows[3]["text"] is None and rows[4]["text"] == "no data" and rows[4]["n_replaced"] == 0
 
 
+def test_given_names_change_places():
+    for names in surrogates.GIVEN.values():
+        for key in (b"a", b"b", b"c"):
+            drawn = [surrogates.surrogate("given", n.lower(), key, 0) for n in names]
+            assert len(set(drawn)) == len(names) and all(d != n.lower() for d, n in zip(drawn, names, strict=True))
+
+
 def test_surrogates_stay_distinct(spark):
     names = [f"+{a} {b}" for a in range(1, 4) for b in range(100, 400)]
     mentions = spark.createDataFrame([(i, "phone", "".join(filter(str.isdigit, n))) for i, n in enumerate(names)], "row bigint, kind string, plain string")

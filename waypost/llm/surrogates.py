@@ -26,6 +26,7 @@ from __future__ import annotations
 import hmac
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -83,13 +84,19 @@ def _luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+@lru_cache
+def successors(members: tuple[str, ...], key: bytes) -> dict[str, str]:
+    """Each member's successor in a circle ordered by the key: no two share one, and none is its own."""
+    circle = sorted(members, key=lambda x: hmac.digest(key, x.encode(), "sha512"))
+    return dict(zip(circle, circle[1:] + circle[:1], strict=True))
+
+
 def surrogate(kind: str, plain: str, key: bytes, turn: int) -> str:
     """The replacement of an entity's plain form, of the same length but for given names and addresses."""
     seed = b"".join(hmac.digest(key, f"{kind}|{turn}|{i}|{plain}".encode(), "sha512") for i in range(1 + len(plain) // 48))
     draws = iter(seed)
-    if kind == "given" and turn < 8:
-        names = GIVEN[GENDERS[plain]]
-        return names[int.from_bytes(seed[:8]) % len(names)].lower()
+    if kind == "given":
+        return successors(tuple(x.lower() for x in GIVEN[GENDERS[plain]]), key)[plain]
     if kind == "ip":
         return ".".join(str(1 + next(draws) % 254) for _ in range(4))
     is_hex = kind == "secret" and re.fullmatch(r"[0-9a-f]+", plain)
@@ -145,7 +152,7 @@ def settle_conflicts(mentions: DataFrame, key: bytes) -> DataFrame:
             yield pa.RecordBatch.from_pydict(rows | {"drawn": drawn}, schema=pa.schema([("kind", pa.string()), ("plain", pa.string()), ("turn", pa.int64()), ("drawn", pa.string())]))
 
     schema = "kind string, plain string, turn bigint, drawn string"
-    # given names come from a short list and are shared on purpose; the surname tells persons apart
+    # given names change places within their list, so they never conflict
     known = mentions.where("kind != 'given'").select("kind", "plain").distinct()
     current = saved(known.withColumn("turn", F.lit(0).cast("bigint")).mapInArrow(draw, schema))
     while True:
