@@ -84,6 +84,20 @@ def test_given_names_change_places():
             assert len(set(drawn)) == len(names) and all(d != n.lower() for d, n in zip(drawn, names, strict=True))
 
 
+def test_names_of_many_parts():
+    # made-up persons
+    cases = {
+        "Anna Maria Smith slept": ["anna", "maria", "smith"],
+        "Anna Lee-Smith's": ["anna", "lee", "smith"],
+        "John F. Kennedy.": ["john", "f", "kennedy"],
+        "Dr J.R. O’Brien, Paul": ["j", "r", "o'brien", "paul"],
+        "Juan de la Cruz": ["juan", "cruz"],
+        "Herr von Berg": ["berg"],
+        "Анна Иванова пошла домой": ["анна", "иванова"],
+    }
+    assert {t: [e[3] for e in surrogates.entities(t)] for t in cases} == cases
+
+
 def test_surrogates_stay_distinct(spark):
     names = [f"+{a} {b}" for a in range(1, 4) for b in range(100, 400)]
     mentions = spark.createDataFrame([(i, "phone", "".join(filter(str.isdigit, n))) for i, n in enumerate(names)], "row bigint, kind string, plain string")

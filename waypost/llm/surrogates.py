@@ -10,11 +10,13 @@ valid card number stays valid, and a given name keeps its gender.
 
 Entities are compared without regard to case, and phone and card numbers
 without separators.  The parts of a person's name have surrogates of their own,
-so "Mrs Smith" and "Anna Smith" still share a name.
+so "Mrs Smith" and "Anna Smith" still share a name.  A name takes in all
+capitalised words, initials and joined parts that follow.
 
 Two entities of a kind must not get the same surrogate, nor one that is itself
 found in the texts.  All distinct entities are checked together; the losers of
-a conflict draw again until none is left.  Only those redrawn are joined back
+a conflict draw again until none is left.  Given names and initials instead
+change places within their list: each gets another one, and no two the same.  Only those redrawn are joined back
 to the documents, by document.
 
 A null text stays null; texts without entities stay as they are.  Each row is
@@ -42,17 +44,28 @@ GIVEN = {
 }
 TITLES = "Mr Mrs Ms Miss Dr Herr Frau Monsieur Madame Señor Señora".split()
 ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω")
-_NAME = r"[^\W\d_a-z][^\W\d_]+"
+#: Small words within names; they stay as they are.
+PARTICLES = "de del della la las los le du des da das do dos di van von der den ter ten zu zum zur y".split()
+_UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isupper() or c.istitle())
+_LOWER = "".join(c for c in map(chr, range(0x2000)) if c.islower())
+_SMALL = rf"(?:(?:{'|'.join(PARTICLES)}) )*(?:d['’](?=[{_UPPER}]))?"
+_JOINED = rf"[-'’][{_UPPER}][^\W\d_]*"
+#: A word with its joined parts, or initials.
+_NAME = rf"(?:[{_UPPER}](?:[^\W\d_]+(?:{_JOINED})*|(?:{_JOINED})+|(?:\.-?[{_UPPER}])*\.|(?= [{_UPPER}])))"
+#: Scripts without case do not show where a name ends; there it has two words at most.
+_CASELESS = rf"[^\W\d_{_LOWER}{_UPPER}][^\W\d_]+"
 PATTERNS = {
     "secret": r"(?i:\b(?:token|api_?key|secret|password|passwd)\b\s*[:=]\s*[\"'])(?P<secret>[^\"'\s]{8,})(?=[\"'])",
     "email": r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
     "ip": r"(?<![\d.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\d.]*\d)",
     "phone": r"(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)",
     "card": r"(?<![\w.-])(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?![\w-])",
-    "person": rf"\b(?:(?:{'|'.join(TITLES)})\.? |(?={'|'.join(x for names in GIVEN.values() for x in names)}\b))(?P<person>{_NAME}(?: {_NAME})?)",
+    "person": rf"\b(?:(?:{'|'.join(TITLES)})\.? |(?={'|'.join(x for names in GIVEN.values() for x in names)}\b))(?P<person>{_SMALL}(?:{_NAME}|{_CASELESS})(?: {_SMALL}{_NAME})*(?: {_CASELESS})?)",
 }
 FINDER = re.compile("|".join(PATTERNS.values()))
 NAMELESS_FINDER = re.compile("|".join(p for kind, p in PATTERNS.items() if kind != "person"))
+#: "Lee-Smith" has two parts, "O'Brien" one.
+NAME_PART = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*")
 #: Every entity but a person holds one of these characters or stands beside one.
 SIGNS = re.compile(r"[\d@\"']")
 #: Every person stands beside one of these, or begins with it.
@@ -72,9 +85,10 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
         kind = m.lastgroup or ""
         start, end = m.span(kind)
         if kind == "person":
-            for part in re.finditer(r"\S+", text[start:end]):
-                plain = part[0].lower()
-                yield start + part.start(), start + part.end(), "given" if plain in GENDERS else "surname", plain
+            for part in NAME_PART.finditer(text, start, end):
+                plain = part[0].lower().replace("’", "'")
+                if part[0] not in PARTICLES:
+                    yield *part.span(), "given" if plain in GENDERS else "initial" if len(plain) == 1 else "surname", plain
         else:
             value = m[kind]
             yield start, end, kind, re.sub(r"\D", "", value) if kind in ("phone", "card") else value.lower()
@@ -92,11 +106,15 @@ def successors(members: tuple[str, ...], key: bytes) -> dict[str, str]:
 
 
 def surrogate(kind: str, plain: str, key: bytes, turn: int) -> str:
-    """The replacement of an entity's plain form, of the same length but for given names and addresses."""
-    seed = b"".join(hmac.digest(key, f"{kind}|{turn}|{i}|{plain}".encode(), "sha512") for i in range(1 + len(plain) // 48))
-    draws = iter(seed)
+    """The replacement of an entity's plain form, of the same length but for given names, addresses and often redrawn surnames."""
     if kind == "given":
         return successors(tuple(x.lower() for x in GIVEN[GENDERS[plain]]), key)[plain]
+    if kind == "initial":
+        return successors(tuple(next((a for a in ALPHABETS if plain in a), ALPHABETS[0] + plain)), key)[plain]
+    if kind == "surname":
+        plain += plain[-1] * (turn // 8)  # short names may be used up
+    seed = b"".join(hmac.digest(key, f"{kind}|{turn}|{i}|{plain}".encode(), "sha512") for i in range(1 + len(plain) // 48))
+    draws = iter(seed)
     if kind == "ip":
         return ".".join(str(1 + next(draws) % 254) for _ in range(4))
     is_hex = kind == "secret" and re.fullmatch(r"[0-9a-f]+", plain)
@@ -125,10 +143,10 @@ def dressed(plain: str, original: str, kind: str) -> str:
         return re.sub(r"\d", lambda _: next(digits), original)
     if original.isupper():
         return plain.upper()
+    if kind != "given" and len(plain) == len(original):
+        return "".join(o if o == "’" else p.upper() if o.isupper() else p for p, o in zip(plain, original, strict=True))
     if kind in ("given", "surname"):
         return plain.capitalize()
-    if len(plain) == len(original):
-        return "".join(p.upper() if o.isupper() else p for p, o in zip(plain, original, strict=True))
     return plain
 
 
@@ -152,8 +170,8 @@ def settle_conflicts(mentions: DataFrame, key: bytes) -> DataFrame:
             yield pa.RecordBatch.from_pydict(rows | {"drawn": drawn}, schema=pa.schema([("kind", pa.string()), ("plain", pa.string()), ("turn", pa.int64()), ("drawn", pa.string())]))
 
     schema = "kind string, plain string, turn bigint, drawn string"
-    # given names change places within their list, so they never conflict
-    known = mentions.where("kind != 'given'").select("kind", "plain").distinct()
+    # given names and initials change places within their list, so they never conflict
+    known = mentions.where("kind not in ('given', 'initial')").select("kind", "plain").distinct()
     current = saved(known.withColumn("turn", F.lit(0).cast("bigint")).mapInArrow(draw, schema))
     while True:
         owners = current.groupBy("kind", "drawn").agg(F.min(F.struct("turn", "plain")).alias("owner"), F.count(F.lit(1)).alias("n"))
