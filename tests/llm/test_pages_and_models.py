@@ -98,6 +98,14 @@ def test_names_of_many_parts():
     assert {t: [e[3] for e in surrogates.entities(t)] for t in cases} == cases
 
 
+def test_neighbouring_entities():
+    # made-up numbers
+    phone = "+1 (826) 555-4081"
+    for other in ("190.137.223.204", "12.lee@mail.example.com", "234-555-0199", "4111 1111 1111 1111", "+1 234 555 0199"):
+        text = f"{phone} {other}"
+        assert [text[a:b] for a, b, *_ in surrogates.entities(text)] == [phone, other]
+
+
 def test_surrogates_stay_distinct(spark):
     names = [f"+{a} {b}" for a in range(1, 4) for b in range(100, 400)]
     mentions = spark.createDataFrame([(i, "phone", "".join(filter(str.isdigit, n))) for i, n in enumerate(names)], "row bigint, kind string, plain string")

@@ -44,6 +44,11 @@ GIVEN = {
 }
 TITLES = "Mr Mrs Ms Miss Dr Herr Frau Monsieur Madame Señor Señora".split()
 ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω")
+_IP = r"(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
+_CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"
+#: A phone number does not run on into an entity after it.
+_GROUP = rf"(?![ -](?:{_IP}|[\w.+-]+@))[ .-]?\d{{2,4}}"
+_LATER_GROUP = rf"(?![ -](?:\d{{3}}-\d{{3}}-\d{{4}}(?!\w)|{_CARD})){_GROUP}"
 #: Small words within names; they stay as they are.
 PARTICLES = "de del della la las los le du des da das do dos di van von der den ter ten zu zum zur y".split()
 _UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isupper() or c.istitle())
@@ -58,7 +63,7 @@ PATTERNS = {
     "secret": r"(?i:\b(?:token|api_?key|secret|password|passwd)\b\s*[:=]\s*[\"'])(?P<secret>[^\"'\s]{8,})(?=[\"'])",
     "email": r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
     "ip": r"(?<![\d.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\d.]*\d)",
-    "phone": r"(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)",
+    "phone": rf"(?<![\w+])(?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}{_GROUP}(?:{_LATER_GROUP}){{0,2}}|\(\d{{3}}\) ?\d{{3}}-\d{{4}}|\d{{3}}-\d{{3}}-\d{{4}})(?!\w)",
     "card": r"(?<![\w.-])(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?![\w-])",
     "person": rf"\b(?:(?:{'|'.join(TITLES)})\.? |(?={'|'.join(x for names in GIVEN.values() for x in names)}\b))(?P<person>{_SMALL}(?:{_NAME}|{_CASELESS})(?: {_SMALL}{_NAME})*(?: {_CASELESS})?)",
 }
