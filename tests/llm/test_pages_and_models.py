@@ -19,6 +19,11 @@ def test_page_layout():
     assert page_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_head_ends_without_its_tags():
+    assert page_text("<html><head><title>T</title>\n<meta name=a><p>Hello") == "Hello"
+    assert page_text("<head><style>no</style>Hello <b>you</b>") == "Hello you"
+
+
 def test_page_text_rows(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (None, None), (1, "<p>a")], "page_id bigint, html string")
     assert sorted(map(str, extract_text(pages).collect())) == ["Row(page_id=1, text='a')"] * 2 + ["Row(page_id=None, text='')"]

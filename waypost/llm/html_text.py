@@ -40,6 +40,8 @@ IMPLIED_ENDS = {
     "body": ({"head"}, set()),
     **{tag: ({"thead", "tbody", "tfoot", "caption"}, {"table"}) for tag in ("thead", "tbody", "tfoot")},
 }
+#: Any other tag, and any text, ends an open head.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 DEEPEST = 200
 
@@ -70,6 +72,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in IMPLIED_ENDS:
             self.close_to(*IMPLIED_ENDS[tag])
         element = Element(tag, dict(attrs))
@@ -81,6 +85,8 @@ class TreeBuilder(HTMLParser):
         self.close_to({tag}, {"table"} if tag not in ("table", "body", "html") else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
