@@ -24,6 +24,15 @@ def test_head_ends_without_its_tags():
     assert page_text("<head><style>no</style>Hello <b>you</b>") == "Hello you"
 
 
+def test_formulas_drawings_and_fields():
+    assert page_text("<p>If <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></semantics></math> then") == "If x=2 then"
+    assert page_text("<svg><title>no</title><defs><text>no</text></defs><text>One</text><text>Two</text></svg>") == "One\nTwo"
+    assert page_text("<textarea>\na  b\nc</textarea>") == "a  b\nc"
+    assert page_text("Size <select><option>S<option selected>M<option>L</select> cm") == "Size M cm"
+    assert page_text("<select><optgroup><option disabled>no<option>S</optgroup><option>L</select>") == "S"
+    assert page_text("<select multiple><option>S<option>L</select>") == "S\nL"
+
+
 def test_page_text_rows(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (None, None), (1, "<p>a")], "page_id bigint, html string")
     assert sorted(map(str, extract_text(pages).collect())) == ["Row(page_id=1, text='a')"] * 2 + ["Row(page_id=None, text='')"]

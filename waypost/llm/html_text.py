@@ -5,7 +5,9 @@ What a browser does not show stays away: scripts, styles, the head, comments,
 templates, and elements hidden by attribute or inline style.  All other text
 is kept, menus and footers too.  Blocks stand on lines of their own, paragraphs
 and headings with an empty line around them, list items behind a bullet or
-their number, and table cells in columns of equal width.
+their number, and table cells in columns of equal width.  Labels of drawings
+have lines of their own, formulas are the row of their symbols, and a drop-down
+list shows its chosen option.
 
 A null or empty page gives an empty text.  Broken markup never fails: unknown
 end tags are ignored and open elements end with the page.  Elements nested
@@ -25,7 +27,9 @@ from pyspark.sql import functions as F
 from waypost.llm.work import map_texts
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("head script style template noscript title meta link object iframe svg math canvas audio video datalist select textarea".split())
+UNSEEN = set("head script style template noscript title meta link object iframe canvas audio video datalist".split())
+#: Parts of drawings and formulas that are not shown in place.
+UNDRAWN = set("annotation annotation-xml clippath defs desc marker mask metadata pattern symbol".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 BLOCKS = SPACED | set("html body div section article aside header footer main nav address form fieldset hr li dt dd tr td th caption thead tbody tfoot details summary figcaption option center".split())
 #: An opening tag ends an open element of the second set, if none of the third lies between.
@@ -38,6 +42,8 @@ IMPLIED_ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
     "body": ({"head"}, set()),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"optgroup", "option"}, {"select"}),
     **{tag: ({"thead", "tbody", "tfoot", "caption"}, {"table"}) for tag in ("thead", "tbody", "tfoot")},
 }
 #: Any other tag, and any text, ends an open head.
@@ -56,6 +62,17 @@ class Element:
     def shown(self) -> bool:
         return self.tag not in UNSEEN and "hidden" not in self.attributes and not HIDING.search(self.attributes.get("style") or "")
 
+    @property
+    def content(self) -> list[Element | str]:
+        """The children, but of a drop-down list only what the chosen option holds."""
+        if self.tag != "select":
+            return self.children
+        options = [o for c in self.children if isinstance(c, Element) and c.shown for o in (c.children if c.tag == "optgroup" else [c]) if isinstance(o, Element) and o.shown]
+        if "multiple" in self.attributes or (self.attributes.get("size") or "1").strip() not in ("0", "1"):
+            return options
+        chosen = [o for o in options if "selected" in o.attributes][-1:] or [o for o in options if "disabled" not in o.attributes][:1]
+        return chosen[0].children if chosen else []
+
 
 class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
@@ -77,6 +94,8 @@ class TreeBuilder(HTMLParser):
         if tag in IMPLIED_ENDS:
             self.close_to(*IMPLIED_ENDS[tag])
         element = Element(tag, dict(attrs))
+        if tag in UNDRAWN and any(e.tag in ("svg", "math") for e in self.open):
+            element.attributes["hidden"] = None
         self.open[-1].children.append(element)
         if tag not in VOID and len(self.open) < DEEPEST:
             self.open.append(element)
@@ -128,7 +147,7 @@ class Layout:
 
 def render(element: Element, out: Layout) -> None:
     number = 0
-    for child in element.children:
+    for child in element.content:
         if isinstance(child, str):
             out.word(child)
         elif not child.shown:
@@ -140,7 +159,7 @@ def render(element: Element, out: Layout) -> None:
             for line in table_lines(child):
                 out.line(line)
             out.end(True)
-        elif child.tag == "pre":
+        elif child.tag in ("pre", "textarea"):
             out.end(True)
             for line in plain_text(child).strip("\n").split("\n"):
                 out.line(line)
@@ -152,7 +171,7 @@ def render(element: Element, out: Layout) -> None:
             mark = f"{number}. " if element.tag == "ol" else "- "
             for i, line in enumerate(inner.text().split("\n")):
                 out.line((mark if not i else " " * len(mark)) + line)
-        elif child.tag in BLOCKS:
+        elif child.tag in BLOCKS or child.tag == "text":  # a label in a drawing
             out.end(child.tag in SPACED)
             render(child, out)
             out.end(child.tag in SPACED)
@@ -161,7 +180,7 @@ def render(element: Element, out: Layout) -> None:
 
 
 def plain_text(element: Element) -> str:
-    return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else plain_text(c) if c.shown else "" for c in element.children)
+    return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else plain_text(c) if c.shown else "" for c in element.content)
 
 
 def table_lines(table: Element) -> list[str]:
