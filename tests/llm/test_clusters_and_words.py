@@ -106,15 +106,14 @@ def test_variants_equal_plain_comparison(spark):
     assert spelling.group_variants(df.limit(0)).isEmpty()
 
 
-def test_pivots_are_the_cheapest_pair_apart():
-    draw = random.Random(2)
-    for _ in range(200):
-        at = np.array(sorted(draw.sample(range(12), draw.randint(3, 7))))
-        costs = np.array([draw.randint(0, 20) for _ in at])
-        pairs = [(a + b, i, j) for i, a in zip(at, costs) for j, b in zip(at, costs) if j - i >= 2]
-        i, j = spelling.choose_pivots(at, costs)
-        assert j - i >= 2
-        assert costs[at == i][0] + costs[at == j][0] == min(pairs)[0]
+def test_pivots_are_the_rarest_pair_apart():
+    draw = np.random.default_rng(2)
+    ranks = draw.integers(0, 30, (300, 7))
+    prefix = spelling.prefix_grams(ranks)
+    for own, held, (i, j) in zip(ranks, prefix, spelling.choose_pivots(ranks, prefix)):
+        assert held.sum() >= 3 and own[held].max() == sorted(own)[2]
+        pairs = [own[a] + own[b] for a in np.flatnonzero(held) for b in np.flatnonzero(held) if b - a >= 2]
+        assert held[i] and held[j] and j - i >= 2 and own[i] + own[j] == min(pairs)
 
 
 def plain_notices(text, settings):
@@ -177,7 +176,7 @@ def test_license_statements(spark):
         (7, "", ""),
         (8, "apache,cc-by", "apache,cc-by"),
     ]
-    assert found[1][1:5] == (17, 3, 6, 15)
+    assert found[1][1:5] == (16, 3, 6, 14)
     assert found[7][1:5] == (0, 0, None, None) and found[7][7] == 0.0
     assert found[8][1:5] == (30_002, 5_001, 1, 30_000)
     assert 0.9 <= found[4][7] < 1

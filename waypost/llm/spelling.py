@@ -9,10 +9,12 @@ Near words are found by pivotal grams.  All pairs of neighbouring letters
 grams, with all that repeat the last of them.  Two prefix grams that share no
 letter are its pivots, chosen by dynamic programming to be as rare as can be.
 One edit spares one of them, so of two near words one has a pivot that stands
-in the other's prefix.  As the edit lies on one side of the spared pivot, the
-other side is the same in both words: a pivot is looked up together with all
-letters before it, and with all letters after it, which also fixes its position.
-The words found this way are then compared.
+in the other's prefix.
+
+The edit lies on one side of the spared pivot, and in one half of that side.
+All other letters are the same in both words and stand at the same distance
+from its beginning or end.  They are the key under which pivots and prefix
+grams meet.  The words that met are then compared.
 
 The order of grams is a table of at most 65,536 counts, whatever the corpus.
 Words are joined by number, so a very long one isn't copied for each gram.
@@ -35,9 +37,9 @@ from waypost.llm.decontaminate import lower_ascii
 from waypost.llm.words import mix
 from waypost.llm.work import saved
 
-NOT_LETTERS = r"[^A-Za-zÀ-ÿ]+"
+WORD = "[A-Za-zÀ-ÿ]+"
 GRAM_CODES = 1 << 16
-#: An odd factor for hashes of word beginnings and ends.
+#: Odd factors for hashes of word beginnings and ends.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,19 +53,24 @@ class SpellingSettings:
 
 def count_words(docs: DataFrame, settings: SpellingSettings) -> DataFrame:
     """The words that are long and frequent enough: word_id, word, n."""
-    runs = docs.select(F.explode(F.split("text", NOT_LETTERS)).alias("run"))
+    runs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("run"))
     words = runs.select(lower_ascii(F.col("run")).alias("word")).where(F.length("word") >= settings.least_letters)
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= settings.least_count)
     return counts.select(F.monotonically_increasing_id().alias("word_id"), "word", "n")
 
 
-def letters(word: str) -> np.ndarray:
-    return np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.uint64)
+def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words of each length: their places in the list, and their letters as a matrix."""
+    lengths = np.array([len(w) for w in words], np.int64)
+    for length in np.unique(lengths).tolist():
+        at = np.flatnonzero(lengths == length)
+        joined = "".join(words[i] for i in at.tolist())
+        yield at, np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.uint64).reshape(len(at), length)
 
 
-def grams(codes: np.ndarray) -> np.ndarray:
+def grams(letters: np.ndarray) -> np.ndarray:
     """A number for each two neighbouring letters; Latin letters never share one."""
-    return (codes[:-1] * np.uint64(256) + codes[1:]).astype(np.int64) % GRAM_CODES
+    return (letters[:, :-1] * np.uint64(256) + letters[:, 1:]).astype(np.int64) % GRAM_CODES
 
 
 def gram_ranks(words: DataFrame) -> np.ndarray:
@@ -72,8 +79,8 @@ def gram_ranks(words: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(GRAM_CODES, np.int64)
         for batch in batches:
-            for word in batch.column(0).to_pylist():
-                np.add.at(totals, grams(letters(word)), 1)
+            for _, letters in by_length(batch.column(0).to_pylist()):
+                totals += np.bincount(grams(letters).ravel(), minlength=GRAM_CODES)
         found = np.flatnonzero(totals)
         yield pa.RecordBatch.from_pydict({"gram": pa.array(found), "n": pa.array(totals[found])})
 
@@ -86,72 +93,101 @@ def gram_ranks(words: DataFrame) -> np.ndarray:
     return ranks
 
 
-def prefix_positions(ranks: np.ndarray) -> np.ndarray:
-    """Where a word's three rarest grams stand, and all that repeat the last of them."""
-    return np.flatnonzero(ranks <= np.partition(ranks, 2)[2])
+def prefix_grams(ranks: np.ndarray) -> np.ndarray:
+    """Which grams of each word are among its three rarest, or repeat the last of them."""
+    return ranks <= np.partition(ranks, 2, axis=1)[:, 2:3]
 
 
-def choose_pivots(positions: np.ndarray, costs: np.ndarray) -> tuple[int, int]:
-    """Two positions at least two apart with the smallest sum of costs.
+def choose_pivots(ranks: np.ndarray, prefix: np.ndarray) -> np.ndarray:
+    """For each word, two prefix grams at least two letters apart with the smallest sum of ranks.
 
-    Going right, the cheapest single gram that ends before the current one is
-    kept, so each position is looked at once.
+    Going right, the rarest gram that ends before the current one and the best
+    pair so far are kept, for all words at once.
     """
-    best, pair, held, cheapest = None, (0, 0), 0, None
-    for at, cost in zip(positions.tolist(), costs.tolist(), strict=True):
-        while positions[held] + 2 <= at:
-            if cheapest is None or costs[held] < cheapest[0]:
-                cheapest = (int(costs[held]), int(positions[held]))
-            held += 1
-        if cheapest is not None and (best is None or cheapest[0] + cost < best):
-            best, pair = cheapest[0] + cost, (cheapest[1], at)
-    return pair
-
-
-def side_keys(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each gram, a hash of the word up to its end, and one of the word from its start on."""
-
-    def beginnings(of: np.ndarray) -> np.ndarray:
-        powers = np.multiply.accumulate(np.full(len(of), BASE))
-        return mix(np.cumsum(mix(of + np.uint64(1)) * powers, dtype=np.uint64))
-
-    return beginnings(codes)[1:], ~beginnings(codes[::-1])[1:][::-1]
+    costs = np.where(prefix, ranks, 4 * GRAM_CODES)
+    rarest, pair = costs[:, 0].copy(), np.full(len(ranks), 16 * GRAM_CODES)
+    first, pivots = np.zeros(len(ranks), np.int64), np.zeros((len(ranks), 2), np.int64)
+    for at in range(2, ranks.shape[1]):
+        rarer = costs[:, at - 2] < rarest
+        rarest[rarer], first[rarer] = costs[rarer, at - 2], at - 2
+        better = rarest + costs[:, at] < pair
+        pair[better] = (rarest + costs[:, at])[better]
+        pivots[better] = np.stack([first[better], np.full(better.sum(), at)], axis=1)
+    return pivots
+
+
+class SharedEnds:
+    """Hashes of the first and last letters of words of one length."""
+
+    def __init__(self, letters: np.ndarray):
+        self.length = letters.shape[1]
+        powers = np.multiply.accumulate(np.full(self.length, BASE))
+        start = np.zeros((len(letters), 1), np.uint64)
+        self.firsts = np.hstack([start, np.cumsum(mix(letters + np.uint64(1)) * powers, axis=1, dtype=np.uint64)])
+        self.lasts = np.hstack([start, np.cumsum(mix(letters[:, ::-1] + np.uint64(1)) * powers, axis=1, dtype=np.uint64)])
+
+    def keys(self, word: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(word, key) of the words that have so many first and last letters."""
+        fit = (first >= 0) & (last >= 0) & (first + last <= self.length)
+        word, first, last = word[fit], first[fit], last[fit]
+        return word, mix(self.firsts[word, first]) + mix(~self.lasts[word, last])
+
+
+def gram_keys(ends: SharedEnds, word: np.ndarray, at: np.ndarray, edits: bool) -> tuple[np.ndarray, np.ndarray]:
+    """(word, key) for the grams that start at `at`.
+
+    A side of n letters is halved at n // 2.  With `edits`, the keys are those
+    of words that may have a letter more or less on the edited side.
+    """
+    found = []
+    right, left = ends.length - at - 2, at
+    for more in (0, 1) if edits else (0,):
+        # the edited side has n - 1, n or n + 1 letters, so its halves have two possible lengths each
+        low = lambda n: (n - 1) // 2 + more if edits else n // 2
+        high = lambda n: n // 2 + more if edits else n - n // 2
+        found.append(ends.keys(word, at + 2 + low(right), np.zeros_like(at)))
+        found.append(ends.keys(word, at + 2, high(right)))
+        found.append(ends.keys(word, low(left), right + 2))
+        found.append(ends.keys(word, np.zeros_like(at), right + 2 + high(left)))
+    return np.concatenate([w for w, _ in found]), np.concatenate([k for _, k in found])
 
 
 def gram_index(words: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """Keys of each word: key, pivot (or else only a prefix gram), word_id, size in letters."""
+    """Keys of each word's pivots and of its prefix grams: key, pivot, word_id, size and marks.
+
+    Each letter that a word holds an odd number of times has a bit in marks, so
+    those of near words differ in two bits at most.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, pivots, ids, sizes = [], [], [], []
-            for word_id, word in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                codes = letters(word)
-                own = ranks[grams(codes)]
-                at = prefix_positions(own)
-                chosen = np.isin(at, choose_pivots(at, own[at]))
-                for side in side_keys(codes):
-                    keys.append(side[at])
-                    pivots.append(chosen)
-                    ids.append(np.full(len(at), word_id))
-                    sizes.append(np.full(len(at), len(codes)))
-            if keys:
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "key": pa.array(np.concatenate(keys).view(np.int64)),
-                        "pivot": pa.array(np.concatenate(pivots)),
-                        "word_id": pa.array(np.concatenate(ids), pa.int64()),
-                        "size": pa.array(np.concatenate(sizes), pa.int32()),
-                    }
-                )
-
-    return words.select("word_id", "word").mapInArrow(index, "key bigint, pivot boolean, word_id bigint, size int")
+            ids = batch.column(0).to_numpy()
+            for at, letters in by_length(batch.column(1).to_pylist()):
+                own, ends = ranks[grams(letters)], SharedEnds(letters)
+                marks = np.bitwise_xor.reduce(np.uint64(1) << letters % np.uint64(64), axis=1).view(np.int64)
+                prefix = prefix_grams(own)
+                pivots = choose_pivots(own, prefix)
+                for pivot, (word, gram) in ((True, (np.repeat(np.arange(len(at)), 2), pivots.ravel())), (False, np.nonzero(prefix))):
+                    word, key = gram_keys(ends, word, gram, edits=pivot)
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "key": pa.array(key.view(np.int64)),
+                            "pivot": pa.array(np.full(len(key), pivot)),
+                            "word_id": pa.array(ids[at][word]),
+                            "size": pa.array(np.full(len(key), letters.shape[1], np.int32)),
+                            "marks": pa.array(marks[word]),
+                        }
+                    )
+
+    return words.select("word_id", "word").mapInArrow(index, "key bigint, pivot boolean, word_id bigint, size int, marks bigint")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of near words, in both orders: word_id, near, near_n."""
     index = saved(gram_index(words, gram_ranks(words)))
-    left, right = index.where("pivot").alias("l"), index.alias("r")
-    met = left.join(right, F.expr("l.key = r.key and l.word_id != r.word_id and abs(l.size - r.size) <= 1"))
+    left, right = index.where("pivot").alias("l"), index.where("not pivot").alias("r")
+    alike = "l.word_id != r.word_id and abs(l.size - r.size) <= 1 and bit_count(l.marks ^ r.marks) <= 2"
+    met = left.join(right, F.expr(f"l.key = r.key and {alike}"))
     pairs = met.select(F.least("l.word_id", "r.word_id").alias("a"), F.greatest("l.word_id", "r.word_id").alias("b")).distinct()
     named = [words.select(F.col("word_id").alias(s), F.col("word").alias(f"{s}_word"), F.col("n").alias(f"{s}_n")) for s in "ab"]
     near = pairs.join(named[0], "a").join(named[1], "b").where(F.levenshtein("a_word", "b_word", 1) == 1)
