@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import string
+import time
 
 from pyspark.sql import functions as F
 
@@ -149,3 +151,19 @@ def test_toxicity_on_held_out_rows(spark):
     right = judged.where((F.col("score") >= 0.7) == (F.col("toxic") == 1)).count()
     assert right >= 0.97 * judged.count()
     assert toxicity.drop_toxic(docs, table.limit(0)).count() == len(rows)
+
+
+def test_long_runs_of_letters_take_no_time():
+    before = time.monotonic()
+    assert not list(surrogates.entities("a" * 1_000_000 + " 1 " + "é.b-" * 250_000))
+    assert time.monotonic() - before < 1
+
+
+def test_short_addresses_do_not_run_out(spark):
+    # made-up addresses: 676 of this form exist, and none in use may be a surrogate
+    used = [f"{a}@{b}.co" for a in string.ascii_lowercase for b in string.ascii_lowercase][:600]
+    rows = surrogates.replace_entities(spark.createDataFrame([(m, 7) for m in used], "text string, N_replaced int"), b"key").collect()
+    drawn = [r["text"] for r in rows]
+    assert len(set(drawn)) == 600 and not set(drawn) & set(used)
+    assert all(surrogates.FINDER.fullmatch(m) for m in drawn)
+    assert {(r["N_replaced"], r["n_replaced_"]) for r in rows} == {(7, 1)}

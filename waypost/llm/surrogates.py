@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.llm.work import map_texts, numbered, saved
+from waypost.llm.work import map_texts, numbered, saved, unused
 
 GIVEN = {
     "female": "Anna Maria Emma Laura Julia Sophie Claire Elena Carmen Lucia Mary Linda Susan Karen Sarah Helga Ingrid Monika Camille Isabel".split(),
@@ -61,7 +61,7 @@ _NAME = rf"(?:[{_UPPER}](?:[^\W\d_]+(?:{_JOINED})*|(?:{_JOINED})+|(?:\.-?[{_UPPE
 _CASELESS = rf"[^\W\d_{_LOWER}{_UPPER}][^\W\d_]+"
 PATTERNS = {
     "secret": r"(?i:\b(?:token|api_?key|secret|password|passwd)\b\s*[:=]\s*[\"'])(?P<secret>[^\"'\s]{8,})(?=[\"'])",
-    "email": r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
+    "email": r"(?<![\w.+-])(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
     "ip": r"(?<![\d.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\d.]*\d)",
     "phone": rf"(?<![\w+])(?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}{_GROUP}(?:{_LATER_GROUP}){{0,2}}|\(\d{{3}}\) ?\d{{3}}-\d{{4}}|\d{{3}}-\d{{3}}-\d{{4}})(?!\w)",
     "card": r"(?<![\w.-])(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?![\w-])",
@@ -111,13 +111,13 @@ def successors(members: tuple[str, ...], key: bytes) -> dict[str, str]:
 
 
 def surrogate(kind: str, plain: str, key: bytes, turn: int) -> str:
-    """The replacement of an entity's plain form, of the same length but for given names, addresses and often redrawn surnames."""
+    """The replacement of an entity's plain form, of the same length but for given names, IP addresses and forms drawn again often."""
     if kind == "given":
         return successors(tuple(x.lower() for x in GIVEN[GENDERS[plain]]), key)[plain]
     if kind == "initial":
         return successors(tuple(next((a for a in ALPHABETS if plain in a), ALPHABETS[0] + plain)), key)[plain]
-    if kind == "surname":
-        plain += plain[-1] * (turn // 8)  # short names may be used up
+    if turn >= 8 and kind != "ip":  # short forms may be used up
+        plain = plain[0] * (turn // 8) + plain if kind == "email" else plain + plain[-1] * (turn // 8)
     seed = b"".join(hmac.digest(key, f"{kind}|{turn}|{i}|{plain}".encode(), "sha512") for i in range(1 + len(plain) // 48))
     draws = iter(seed)
     if kind == "ip":
@@ -145,7 +145,7 @@ def dressed(plain: str, original: str, kind: str) -> str:
     """A surrogate in the original's case and with its separators."""
     if kind in ("phone", "card"):
         digits = iter(plain)
-        return re.sub(r"\d", lambda _: next(digits), original)
+        return re.sub(r"\d", lambda _: next(digits), original) + "".join(digits)
     if original.isupper():
         return plain.upper()
     if kind != "given" and len(plain) == len(original):
@@ -190,7 +190,8 @@ def settle_conflicts(mentions: DataFrame, key: bytes) -> DataFrame:
 
 
 def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
-    """docs, with all its columns, surrogates in `text`, and the number of replaced entities in a last column n_replaced."""
+    """docs, with all its columns, surrogates in `text`, and the number of replaced entities in a last column n_replaced (n_replaced_ if docs has one)."""
+    counted = unused(docs, "n_replaced")
     docs, row = numbered(docs)
     mentions = saved(find_entities(docs, row))
     turns = (
@@ -215,7 +216,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
 
     schema = f"others {rows.schema['others'].dataType.simpleString()}, text string, n_replaced bigint"
     changed = map_texts(rows, "text", schema, make)
-    return changed.select(*[F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns if c != row], "n_replaced")
+    return changed.select(*[F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns if c != row], F.col("n_replaced").alias(counted))
 
 
 def surrogate_report(spark, location: str, key: bytes = b"change this key for each corpus") -> DataFrame:
