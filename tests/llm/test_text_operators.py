@@ -107,6 +107,30 @@ def test_corpus_keeps_no_near_copies(spark):
     assert {r["doc_id"] for r in corpus_pipeline.without_near_copies(spark, table, "").collect()} == {1, 3}
 
 
+def test_links_outside_a_cluster_s_largest_part(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("aeioubdgklmnrst", k=5)) for _ in range(900)]
+    rows = []
+    for _ in range(3):
+        text = rng.choices(words, k=150)
+        for _ in range(25):  # each text is a small change of an earlier one, so most pairs aren't linked
+            rows.append(text)
+            text = rng.choice(rows[-4:]).copy()
+            at = rng.randrange(140)
+            text[at : at + 3] = rng.choices(words, k=3)
+    sets = [{tuple(t[i : i + 5]) for i in range(146)} for t in rows]
+    group = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id bigint, text string")
+    for size in (4, 256):
+        found = near_dedup.group_near_copies(docs, near_dedup.NearSettings(block_rows=size))[0].collect()
+        assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_repeated_passages(docs, rows):
     first, texts = {}, sorted((i, SPACED.findall(t or "")) for i, t, *_ in rows)
     windows = lambda w: [tuple(w[k : k + 13]) for k in range(len(w) - 12)]

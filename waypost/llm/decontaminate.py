@@ -21,7 +21,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypost.llm.work import numbered, saved, unused
+from waypost.llm.work import identified, numbered, saved, unused
 
 WINDOW = 10
 #: Windows sent to every task: at about 100 bytes each, a few hundred MB at most.
@@ -110,12 +110,14 @@ def merged_spans(spans: Column) -> Column:
     return F.aggregate(F.sort_array(spans), empty, add)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> tuple[DataFrame, DataFrame, str]:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, row: str | None = None) -> tuple[DataFrame, DataFrame, str]:
     """Per row of docs: n_words, spans of hit words, n_hit, and the sorted item_ids found.
 
-    Also returns the numbered copy of docs and the number's name there.
+    Also returns docs with a number for each row, and the number's name there.
+    Give that as `row` if docs has one already.
     """
-    docs, row = numbered(docs)
+    if row is None:
+        docs, row = numbered(docs)
     windows = saved(benchmark_windows(benchmark, window))
     candidates = saved(find_candidates(docs, row, windows))
     hits = saved(find_hits(docs, row, candidates, windows))
@@ -140,8 +142,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of docs, with all their columns, that hold no benchmark passage."""
-    found, docs, row = find_contamination(docs, benchmark, window)
-    return docs.join(found.where("n_hit = 0").select(F.col("row").alias(row)), row, "left_semi").drop(row)
+    docs, row = identified(docs)
+    found = find_contamination(docs, benchmark, window, row)[0]
+    return docs.join(saved(found.where("n_hit > 0").select(F.col("row").alias(row))), row, "left_anti").drop(row)
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypost.llm.work import map_texts, numbered, saved
+from waypost.llm.work import identified, map_texts, saved, without_rows
 from waypost.llm.words import ASCII_LOWER, text_bytes
 
 PRIMES = (2_147_483_647, 2_147_483_629)
@@ -96,13 +96,13 @@ def lower_ascii(text: Column) -> Column:
 def unequal_groups(docs: DataFrame, row: str, prints: DataFrame) -> DataFrame:
     """Keys of the groups with equal fingerprints whose texts differ somewhere."""
     shared = prints.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).where("n > 1 and n_bytes > 0")
-    members = prints.join(shared.drop("n"), KEY).select("row", *KEY)
+    members = saved(prints.join(shared.drop("n"), KEY).select("row", *KEY)).hint("merge")
     texts = docs.select(F.col(row).alias("row"), lower_ascii(F.col("text")).cast("binary").alias("content"))
-    chunks = texts.join(members, "row").select(
-        *KEY, "content", F.explode(F.expr(f"sequence(0L, (n_bytes - 1) div {COMPARE_CHUNK})")).alias("chunk")
-    )
-    part = F.expr(f"substring(content, int(chunk * {COMPARE_CHUNK} + 1), {COMPARE_CHUNK})")
-    ends = chunks.groupBy(*KEY, "chunk").agg(F.min(part).alias("least"), F.max(part).alias("most"))
+    # each text is cut before anything is sorted, so that every byte moves once
+    part = f"substring(content, int(chunk * {COMPARE_CHUNK} + 1), {COMPARE_CHUNK})"
+    parts = F.expr(f"transform(sequence(0L, (n_bytes - 1) div {COMPARE_CHUNK}), chunk -> {part})")
+    chunks = texts.join(members, "row").select(*KEY, F.posexplode(parts).alias("chunk", "part"))
+    ends = chunks.groupBy(*KEY, "chunk").agg(F.min("part").alias("least"), F.max("part").alias("most"))
     return ends.where("least != most").select(*KEY).distinct()
 
 
@@ -110,9 +110,9 @@ def find_copies(docs: DataFrame, primes: tuple[int, int] = PRIMES) -> tuple[Data
     """Groups of equal texts.
 
     Returns the copies (row, doc_id, keep_id, group_size, kept, text_sha256),
-    a numbered copy of docs with all its columns, and the number's name there.
+    docs with a number for each row, and the number's name there.
     """
-    docs, row = numbered(docs)
+    docs, row = identified(docs)
     prints = saved(fingerprints(docs, row, primes))
     split = saved(unequal_groups(docs, row, prints)).withColumn("split", F.lit(True))
     keyed = prints.join(split, KEY, "left").withColumn("content", F.when(F.col("split"), F.col("text_sha256")).otherwise("")).drop("split")
@@ -133,8 +133,7 @@ def find_copies(docs: DataFrame, primes: tuple[int, int] = PRIMES) -> tuple[Data
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of docs, with all their columns, without further copies of a text."""
     copies, docs, row = find_copies(docs)
-    kept = copies.where("kept").select(F.col("row").alias(row))
-    return docs.join(kept, row, "left_semi").drop(row)
+    return without_rows(docs, row, copies.where("not kept"))
 
 
 def copies_report(spark, location: str) -> DataFrame:

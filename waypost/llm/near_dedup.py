@@ -7,16 +7,20 @@ over others, are one group.
 
 1. Each set is reduced to `bands` times `band_rows` minima of universal hash
    functions.  Documents with the same set form a class; one stands for all.
-2. Class representatives that agree in a whole band may be linked.  A bucket
-   ties its members to its smallest one, so it makes as many rows as it has
-   members, and the components of these ties are the candidate clusters.
-   With the defaults, one linked pair in a million shares no band.
-3. In each cluster the sets are compared.  A pair is first judged by the
-   share of equal minima, then by the sets themselves, unless other links
-   already connect it.  A large cluster is cut into blocks, and each pair of
-   blocks is a task's work of its own, so no cluster must fit in one task.
-   Only the links that connect something are returned.
-4. The components of these links are the groups.
+2. Class representatives that agree in a whole band share a bucket and may be
+   linked.  A bucket ties its members to its hub, the member that shares most
+   buckets with most others, so it makes as many rows as it has members.  The
+   components of these ties are the candidate clusters.  With the defaults, one
+   linked pair in a million shares no band.
+3. Each member is first compared with one hub.  Edited copies of a text agree
+   with it more than with each other, so this connects most of a cluster at the
+   cost of one comparison a member.
+4. Pairs of a cluster that are still apart are compared: those that these links
+   did not connect with the cluster's largest part, with each other and with all
+   members.  They are cut into blocks, and each pair of blocks is a task's work of
+   its own, so no cluster must fit in one task.  A pair is first judged by the
+   share of equal minima, then by the sets themselves.
+5. The components of all links are the groups.
 
 Null texts, and texts without words, have an empty set and no links.  Rows that
 repeat a doc_id are documents of their own.
@@ -29,11 +33,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.components import connected_components
-from waypost.llm.work import map_texts, numbered, saved
+from waypost.llm.work import identified, map_texts, numbered, saved, without_rows
 from waypost.llm.words import Words, hash_runs, hash_words, mix, split_words, text_bytes
 
 
@@ -103,20 +107,50 @@ def sketch(docs: DataFrame, row: str, settings: NearSettings) -> DataFrame:
     return map_texts(docs.select(F.col(row).alias("row"), "doc_id", "text"), "text", schema, make)
 
 
-def candidate_clusters(classes: DataFrame) -> DataFrame:
-    """Clusters of class representatives that share bands: node, component."""
+def hub_ties(classes: DataFrame) -> DataFrame:
+    """Each class representative with the hubs of its buckets: row, hub (weight, row)."""
     keys = classes.select("row", F.explode("bands").alias("band"))
-    buckets = keys.groupBy("band").agg(F.min("row").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    ties = keys.join(buckets, "band").where("row != least").select(F.col("row").alias("a"), F.col("least").alias("b"))
-    inner = connected_components(ties)
+    buckets = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = saved(keys.join(buckets, "band"))
+    weights = shared.groupBy("row").agg(F.sum("n").alias("weight"))
+    hubs = shared.join(weights, "row").groupBy("band").agg(F.max(F.struct("weight", "row")).alias("hub"))
+    return shared.join(hubs, "band").select("row", "hub")
+
+
+def candidate_clusters(ties: DataFrame) -> DataFrame:
+    """Clusters of class representatives that share buckets: node, component."""
+    inner = connected_components(ties.select(F.col("row").alias("a"), F.col("hub.row").alias("b")))
     return inner.union(inner.select(F.col("component").alias("node"), "component").distinct())
 
 
+def common_share(left: np.ndarray, right: np.ndarray, similarity: int) -> bool:
+    """Whether two sets overlap to `similarity` percent."""
+    if 100 * min(len(left), len(right)) < similarity * max(len(left), len(right)):
+        return False
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * common >= similarity * (len(left) + len(right) - common)
+
+
+def hub_links(ties: DataFrame, sets: DataFrame, settings: NearSettings) -> DataFrame:
+    """Links (a, b) of the representatives to the weightiest hub of their buckets."""
+    pairs = ties.groupBy("row").agg(F.max("hub").alias("hub")).select("row", F.col("hub.row").alias("hub")).where("row != hub")
+    own = sets.select("row", F.col("shingles").alias("left"))
+    hubs = sets.select(F.col("row").alias("hub"), F.col("shingles").alias("right"))
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [[np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(i)] for i in (2, 3)]
+            found = pa.array([common_share(*pair, settings.similarity) for pair in zip(*sides, strict=True)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(found)
+
+    return pairs.join(own, "row").join(hubs, "hub").select("row", "hub", "left", "right").mapInArrow(confirm, "a bigint, b bigint")
+
+
 def block_links(group: pa.Table, settings: NearSettings) -> pa.Table:
     """Links between the members of one block, or of two, that connect what was apart."""
-    rows, block = group["row"].to_numpy(), group["block"].to_numpy()
+    rows, block, part = (group[name].to_numpy() for name in ("row", "block", "part"))
     order = np.lexsort((rows, block))
-    rows, block = rows[order], block[order]
+    rows, block, part = rows[order], block[order], part[order]
     column = group["shingles"].combine_chunks() if isinstance(group["shingles"], pa.ChunkedArray) else group["shingles"]
     sets = [np.frombuffer(column[int(i)].as_buffer(), np.uint64) for i in order]
     sizes = np.array([len(s) for s in sets])
@@ -124,7 +158,9 @@ def block_links(group: pa.Table, settings: NearSettings) -> pa.Table:
     wanted = settings.similarity / 100
     # five standard deviations below the threshold
     least_equal = wanted - 5 * np.sqrt(wanted * (1 - wanted) / marks.shape[1])
-    parent = np.arange(len(rows))
+    # members of one part are connected from the start
+    parent = np.unique(part, return_index=True, return_inverse=True)
+    parent = parent[1][parent[2]]
 
     def root(i: int) -> int:
         while parent[i] != i:
@@ -139,47 +175,73 @@ def block_links(group: pa.Table, settings: NearSettings) -> pa.Table:
         near = np.flatnonzero(sized & ((marks[first:] == marks[i]).mean(axis=1) >= least_equal)) + first
         for j in near:
             a, b = root(i), root(int(j))
-            if a != b:
-                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * common >= settings.similarity * (sizes[i] + sizes[j] - common):
-                    parent[b] = a
-                    links.append((rows[i], rows[j]))
+            if a != b and common_share(sets[i], sets[j], settings.similarity):
+                parent[b] = a
+                links.append((rows[i], rows[j]))
     pairs = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def confirm_links(docs: DataFrame, row: str, sketches: DataFrame, clusters: DataFrame, settings: NearSettings) -> DataFrame:
-    """Links (a, b) within the clusters, enough to connect all that belongs together."""
-    held = sketches.select(F.col("row").alias("node"), "n_shingles", "marks").join(clusters, "node")
-    blocks = held.groupBy("component").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / settings.block_rows), F.ceil(F.sum("n_shingles") * 8 / settings.block_bytes)).alias("blocks")
-    )
-    texts = docs.select(F.col(row).alias("node"), "text").join(held, "node").select("node", "component", "marks", "text")
+def rest_links(members: DataFrame, settings: NearSettings) -> DataFrame:
+    """Links (a, b) between the parts of each cluster, enough to connect all that belongs together.
 
-    def make(batch: pa.RecordBatch) -> dict:
-        sets = shingle_sets(split_words(*text_bytes(batch.column(3))), settings.shingle_words)
-        return {"row": batch.column(0), "component": batch.column(1), "marks": batch.column(2), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())}
-
-    sets = map_texts(texts, "text", "row bigint, component bigint, marks binary, shingles binary", make)
-    own = F.pmod(F.xxhash64("row"), F.col("blocks")).alias("block")
-    placed = sets.join(blocks, "component").select("*", own)
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("block", other).alias("left"), F.greatest("block", other).alias("right")))
-    work = placed.select("row", "component", "marks", "shingles", "block", F.inline(pairs))
+    members: row, component, part, marks, shingles.
+    """
+
+    def blocks(name: str) -> Column:
+        return F.greatest(F.ceil(F.sum("n") / settings.block_rows), F.ceil(F.sum("bytes") / settings.block_bytes)).alias(name)
+
+    sizes = saved(members.groupBy("component", "part").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("shingles")).alias("bytes")))
+    largest = sizes.groupBy("component").agg(F.max(F.struct("n", "part")).alias("largest"))
+    sides = sizes.join(largest, "component").withColumn("main", F.col("part") == F.col("largest.part"))
+    main = sides.where("main").groupBy("component", F.col("part").alias("main_part")).agg(blocks("main_blocks"))
+    rest = sides.where("not main").groupBy("component").agg(blocks("rest_blocks"))
+    placed = members.join(main.join(rest, "component"), "component")
+    # blocks of the largest part count down from -1, the others up from 0
+    drawn = F.xxhash64("row")
+    is_main = F.col("part") == F.col("main_part")
+    block = F.when(is_main, -1 - F.pmod(drawn, F.col("main_blocks"))).otherwise(F.pmod(drawn, F.col("rest_blocks")))
+    others = F.when(is_main, F.sequence(F.lit(0).cast("bigint"), F.col("rest_blocks") - 1)).otherwise(F.sequence(-F.col("main_blocks"), F.col("rest_blocks") - 1))
+    pairs = F.transform("others", lambda other: F.struct(F.least("block", other).alias("left"), F.greatest("block", other).alias("right")))
+    work = placed.select("row", "component", "part", "marks", "shingles", block.alias("block"), others.alias("others"))
+    work = work.select("row", "component", "part", "marks", "shingles", "block", F.inline(pairs))
     return work.groupBy("component", "left", "right").applyInArrow(lambda g: block_links(g, settings), "a bigint, b bigint")
 
 
-def group_near_copies(docs: DataFrame, settings: NearSettings = NearSettings()) -> tuple[DataFrame, DataFrame, str]:
+def confirmed_links(docs: DataFrame, row: str, sketches: DataFrame, ties: DataFrame, settings: NearSettings) -> DataFrame:
+    """Links (a, b) between class representatives, enough to connect all that belongs together."""
+    clusters = saved(candidate_clusters(ties))
+    texts = docs.select(F.col(row).alias("node"), "text").join(clusters.select("node"), "node", "left_semi")
+
+    def make(batch: pa.RecordBatch) -> dict:
+        sets = shingle_sets(split_words(*text_bytes(batch.column(1))), settings.shingle_words)
+        return {"row": batch.column(0), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())}
+
+    sets = saved(map_texts(texts, "text", "row bigint, shingles binary", make))
+    links = saved(hub_links(ties, sets, settings))
+    parts = connected_components(links)
+    members = (
+        sets.join(clusters.withColumnRenamed("node", "row"), "row")
+        .join(parts.select(F.col("node").alias("row"), F.col("component").alias("part")), "row", "left")
+        .join(sketches.select("row", "marks"), "row")
+        .select("row", "component", F.coalesce("part", "row").alias("part"), "marks", "shingles")
+    )
+    return links.union(rest_links(members, settings))
+
+
+def group_near_copies(docs: DataFrame, settings: NearSettings = NearSettings(), row: str | None = None) -> tuple[DataFrame, DataFrame, str]:
     """Per row: doc_id, n_shingles, component_id (the group's smallest doc_id), and whether it is the row that stays.
 
-    Also returns the numbered copy of docs and the number's name there.
+    Also returns docs with a number for each row, and the number's name there.
+    Give that as `row` if docs has one already.
     """
-    docs, row = numbered(docs)
+    if row is None:
+        docs, row = numbered(docs)
     sketches = saved(sketch(docs, row, settings))
     filled = sketches.where("n_shingles > 0")
     classes = saved(filled.groupBy("identity").agg(F.min("row").alias("class"), F.min(F.struct("doc_id", "row")).alias("least")))
     heads = filled.join(classes.select(F.col("class").alias("row")), "row", "left_semi")
-    clusters = saved(candidate_clusters(heads))
-    groups = connected_components(confirm_links(docs, row, sketches, clusters, settings))
+    groups = connected_components(confirmed_links(docs, row, sketches, saved(hub_ties(heads)), settings))
     owners = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         "identity", "least", F.coalesce("component", "class").alias("component")
     )
@@ -201,8 +263,9 @@ def group_near_copies(docs: DataFrame, settings: NearSettings = NearSettings())
 
 def drop_near_copies(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
     """The rows of docs, with all their columns: one of each group, the one with the smallest doc_id."""
-    found, docs, row = group_near_copies(docs, settings)
-    return docs.join(found.where("stays").select(F.col("row").alias(row)), row, "left_semi").drop(row)
+    docs, row = identified(docs)
+    found = group_near_copies(docs, settings, row)[0]
+    return without_rows(docs, row, found.where("not stays"))
 
 
 def near_report(spark, location: str) -> DataFrame:

@@ -46,6 +46,28 @@ def numbered(df: DataFrame) -> tuple[DataFrame, str]:
     return saved(df.withColumn(row, F.monotonically_increasing_id())), row
 
 
+def identified(df: DataFrame) -> tuple[DataFrame, str]:
+    """df with a number of its own for each row, and that column's name.
+
+    A whole doc_id that is never null and never repeats serves as it is.  Else a
+    numbered copy is saved.
+    """
+    row = unused(df, "row_number")
+    if df.schema["doc_id"].dataType.typeName() in ("long", "integer", "short", "byte"):
+        unclear = F.col("doc_id").isNull() | (F.col("count") > 1)
+        if df.groupBy("doc_id").count().where(unclear).isEmpty():
+            return df.withColumn(row, F.col("doc_id").cast("bigint")), row
+    return numbered(df)
+
+
+def without_rows(df: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
+    """df less the rows whose number stands in `dropped` (row), and less the numbers.
+
+    Joined in the same way at every size, so time and disk keep to the size of df.
+    """
+    return df.join(saved(dropped.select(F.col("row").alias(row))).hint("merge"), row, "left_anti").drop(row)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts in `column` come to about `most` bytes."""
     for batch in batches:
