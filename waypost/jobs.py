@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost import outputs
-from waypost.operators import collisions, feed, joins, metrics, policy, reports, search, snapshot, validate, views
+from waypost.operators import collisions, delivery, feed, history, joins, metrics, policy, reports, search, snapshot, validate, views
 from waypost.plans import submit
 from waypost.settings import DEFAULT_SETTINGS
 from waypost.sources import catalog, export, ingest
@@ -476,3 +476,32 @@ def audit_entries_job(spark: SparkSession, location: str) -> DataFrame:
 def route_text_sizes_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
     return reports.route_text_sizes(t.routes, t.paths, t.hosts)
+
+
+def change_delivery_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return delivery.change_delivery(t.request_log, t.routes, t.paths, t.deleted_routes)
+
+
+def routing_table_as_of_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return _stored_rows(spark, "routing_table_as_of", history.routing_table_as_of(t.audits, t.hosts))
+
+
+def recover_deleted_routes_job(spark: SparkSession, location: str) -> DataFrame:
+    """The state of every lost route; the rows to restore are stored beside it as a table named routes."""
+    t = _Tables(spark, location)
+    report, restored = history.recover_deleted_routes(t.audits, t.routes, t.paths)
+    return outputs.store(outputs.new_folder(spark, "recover_deleted_routes"), report=report, routes=restored)["report"]
+
+
+def ambiguous_routes_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return reports.ambiguous_routes(t.routes, t.paths, t.hosts)
+
+
+def route_details_job(spark: SparkSession, location: str) -> DataFrame:
+    """Details of all routes that patch and delete commands name."""
+    t = _Tables(spark, location)
+    named = [df.where("kind = 'route'").select(F.col("target_id").alias("route_id")) for df in (t.patch_requests, t.delete_requests)]
+    return _stored_rows(spark, "route_details", views.route_details(t.routes, t.paths, t.hosts, named[0].union(named[1])))

@@ -110,6 +110,32 @@ def write_host_routing_tables(rows: DataFrame, location: str, mode: str = "error
     return read_back(rows, location)
 
 
+def ambiguous_routes(routes: DataFrame, paths: DataFrame, hosts: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Groups of active routes of one host with the same conditions, between which a proxy can't choose.
+
+    A condition is the set of a rule's predicates as printed, its path included,
+    so neither their order nor repeats matter.  Counted per host, condition and
+    endpoint first, so a host that serves a large share of all routes is spread
+    over tasks.  Routes whose rule does not parse are left out.
+    """
+    parsed = rules.with_parsed_rule(active_routes(routes, paths, now)).where(F.col("_rule.ok"))
+    path = rules.path_predicate(F.col("uri"), F.col("has_star"), F.col("is_regex"))
+    texts = F.concat(F.array(path), F.transform("_rule.predicates", rules.call_text))
+    endpoint = F.coalesce(F.nullif(F.col("_rule.endpoint"), F.lit("")), F.lit("<shunt>"))
+    served = parsed.select(
+        "route_id",
+        F.array_join(F.array_sort(F.array_distinct(texts)), " && ").alias("condition"),
+        endpoint.alias("endpoint"),
+        F.explode(F.array_distinct("host_ids")).alias("host_id"),
+    ).join(hosts.select("host_id"), "host_id", "left_semi")
+    counts = served.groupBy("host_id", "condition", "endpoint").agg(F.count(F.lit(1)).alias("n"), F.min("route_id").alias("least"))
+    return (
+        counts.groupBy("host_id", "condition")
+        .agg(F.sum("n").alias("routes"), F.count(F.lit(1)).alias("endpoints"), F.min("least").alias("first_route_id"))
+        .where("routes > 1")
+    )
+
+
 def endpoint_usage(routes: DataFrame, paths: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Backends of active routes with parsable rules: route count and distinct owning teams."""
     r = rules.with_parsed_rule(routes.where(active_filter(now)).select("path_id", "route_json"))
