@@ -67,3 +67,31 @@ def test_rates_follow_formula(spark):
             r[t] += 1 / 5
         want = (1 - a) ** (n_ticks - 1) * r[1] + sum(a * (1 - a) ** (n_ticks - i) * r[i] for i in range(2, n_ticks + 1))
         assert math.isclose(out[col], want, rel_tol=1e-9, abs_tol=1e-15)
+
+
+def test_recent_latency_equals_plain_weights(spark):
+    rng = np.random.default_rng(9)
+    times = [S + timedelta(microseconds=int(x)) for x in rng.integers(-3_600_000_000, 6 * 3_600_000_000, 300)]
+    times = [t for t in times if not S + timedelta(hours=2) <= t < S + timedelta(hours=3)] + [S, S + timedelta(hours=1)]
+    rows = [(t, "GET", f"/{rng.choice(['routes', 'paths'])}", 200, int(rng.integers(1, 40))) for t in times]
+    end = S + timedelta(minutes=5 * 60 + 10)
+    found = metrics.recent_latency(spark.createDataFrame(rows + rows[:20], LOG), S, end).collect()
+    seen = {(r.report_at, r.metric_key) for r in found}
+    expected = 0
+    for i in range(1, 6):
+        at = S + timedelta(hours=i)
+        for key in ("routes", "paths"):
+            own = [(t, d) for t, _, p, _, d in rows if p == f"/{key}" and t < at]
+            recent = [t for t, _ in own if t >= at - timedelta(hours=1)]
+            if not recent:
+                assert (at, f"200.GET.{key}") not in seen
+                continue
+            expected += 1
+            weights = [(d, math.exp(-0.015 * (max(recent) - t).total_seconds())) for t, d in own]
+            total = sum(w for _, w in weights)
+            row = next(r for r in found if (r.report_at, r.metric_key) == (at, f"200.GET.{key}"))
+            assert row.requests == len(recent) and row.last_at == max(recent)
+            assert math.isclose(row["mean"], sum(d * w for d, w in weights) / total, rel_tol=1e-9)
+            for name, q in zip(metrics.PERCENTILE_NAMES, metrics.PERCENTILES):
+                assert row[name] == max(d for d, _ in weights if sum(w for e, w in weights if e < d) <= (q + 1e-9) * total)
+    assert expected == len(found)

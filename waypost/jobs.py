@@ -356,6 +356,10 @@ def request_rates_job(spark: SparkSession, location: str) -> DataFrame:
     return metrics.request_rates(_Tables(spark, location).request_log)
 
 
+def recent_latency_job(spark: SparkSession, location: str) -> DataFrame:
+    return metrics.recent_latency(_Tables(spark, location).request_log)
+
+
 def approx_latency_percentiles_job(spark: SparkSession, location: str) -> DataFrame:
     return metrics.approx_latency_percentiles(_Tables(spark, location).request_log)
 
