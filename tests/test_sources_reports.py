@@ -106,3 +106,14 @@ def test_host_routing_tables(spark):
     per_host = {r["host_id"]: r["active_routes"] for r in reports.routes_per_host(routes, paths, hosts_df(spark), T).collect()}
     assert per_host == {1: 2, 2: 3, 3: 0}
     assert json.loads(json.dumps(got))
+
+
+def test_one_file_without_a_column_fails_the_load(spark, data_dir, tmp_path):
+    good = f"{data_dir}/sf0.001"
+    for name in catalog.CATALOG_TABLES:
+        catalog.read_table(spark, good, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    counts = {r.table_name: r.rows for r in catalog.load_catalog(spark, str(tmp_path)).collect()}
+    assert counts == {r.table_name: r.rows for r in catalog.load_catalog(spark, good).collect()}
+    spark.createDataFrame([("extra",)], "name string").write.mode("append").parquet(f"{tmp_path}/host_entries.parquet")
+    with pytest.raises(catalog.SchemaMismatch, match="missing column value"):
+        catalog.load_catalog(spark, str(tmp_path))

@@ -3,15 +3,18 @@
 Every job starts here.  A table is a Parquet folder or file named after the
 table under a catalog location.  Its stored columns are checked against the
 declared schema: a missing or mistyped column fails the job instead of being
-filled with nulls or coerced.  Only the footer schema is read for the check;
-the scan itself stays lazy, so column pruning and filter pushdown still reach
-Parquet.
+filled with nulls or coerced.  Only footers are read for the check; the scan
+itself stays lazy, so column pruning and filter pushdown still reach Parquet.
+Spark takes a table's schema from one of its files, so load_catalog also checks
+each of the others.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +62,22 @@ def read_table(spark: SparkSession, location: str, name: str, schema: T.StructTy
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+#: Footers that are read at the same time.
+FOOTER_READERS = 16
+
+
+def check_files(spark: SparkSession, location: str, name: str) -> None:
+    """Fail if any file of a table lacks a declared column or stores one with another type."""
+    files = [unquote(f) for f in spark.read.parquet(table_path(location, name)).inputFiles()]
+
+    def check(file: str) -> None:
+        check_schema(f"{name}, file {file}", spark.read.parquet(file).schema, schemas.TABLES[name])
+
+    if len(files) > 1:
+        with ThreadPoolExecutor(FOOTER_READERS) as readers:
+            list(readers.map(check, files))
+
+
 @dataclass(frozen=True)
 class Catalog:
     """The stored catalog: paths, routes, tombstones, audits and host entries."""
@@ -81,8 +100,11 @@ def load_catalog(spark: SparkSession, location: str) -> DataFrame:
     """Read the catalog tables with their declared schemas and count their rows.
 
     One row per table: table_name and rows (repeats included).  Nothing is
-    dropped or changed by the scan.
+    dropped or changed by the scan.  A single file that does not have all
+    declared columns fails the job.
     """
+    for t in CATALOG_TABLES:
+        check_files(spark, location, t)
     cat = open_catalog(spark, location)
     parts = [
         getattr(cat, t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
