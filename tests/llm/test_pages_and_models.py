@@ -153,10 +153,15 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.drop_toxic(docs, table.limit(0)).count() == len(rows)
 
 
-def test_long_runs_of_letters_take_no_time():
-    before = time.monotonic()
-    assert not list(surrogates.entities("a" * 1_000_000 + " 1 " + "é.b-" * 250_000))
-    assert time.monotonic() - before < 1
+def test_time_grows_in_step_with_runs_of_letters():
+    def seconds(n):
+        text = "a" * n + " 1 " + "é.b-" * (n // 4)
+        before = time.perf_counter()
+        assert not list(surrogates.entities(text))
+        return time.perf_counter() - before
+
+    # eight times the length takes eight times as long, or 64 times if each letter starts a search of its own
+    assert min(seconds(1_000_000) for _ in range(3)) < 24 * min(seconds(125_000) for _ in range(3))
 
 
 def test_short_addresses_do_not_run_out(spark):
