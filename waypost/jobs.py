@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost import outputs
-from waypost.operators import collisions, delivery, feed, history, joins, metrics, policy, reports, search, snapshot, validate, views
-from waypost.plans import submit
+from waypost.operators import collisions, delivery, feed, history, joins, metrics, misreads, policy, reports, search, snapshot, trail, validate, views
+from waypost.plans import submit, undo
 from waypost.settings import DEFAULT_SETTINGS
 from waypost.sources import catalog, export, ingest
 from waypost.sources.hosts import list_hosts
@@ -509,3 +509,24 @@ def route_details_job(spark: SparkSession, location: str) -> DataFrame:
     t = _Tables(spark, location)
     named = [df.where("kind = 'route'").select(F.col("target_id").alias("route_id")) for df in (t.patch_requests, t.delete_requests)]
     return _stored_rows(spark, "route_details", views.route_details(t.routes, t.paths, t.hosts, named[0].union(named[1])))
+
+
+def change_history_job(spark: SparkSession, location: str) -> DataFrame:
+    return _stored_rows(spark, "change_history", trail.change_history(_Tables(spark, location).audits))
+
+
+def reconcile_audits_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return _stored_rows(spark, "reconcile_audits", trail.reconcile_audits(t.audits, t.routes, t.paths))
+
+
+def undo_changes_job(spark: SparkSession, location: str) -> DataFrame:
+    """What became of each changed route and path; the next tables are stored beside it."""
+    t = _Tables(spark, location)
+    undone = undo.undo_changes(t.audits, t.routes, t.paths, t.deleted_routes)
+    return undo.write_undone(undone, outputs.new_folder(spark, "undo_changes"))["report"]
+
+
+def misread_rules_job(spark: SparkSession, location: str) -> DataFrame:
+    t = _Tables(spark, location)
+    return _stored_rows(spark, "misread_rules", misreads.misread_rules(t.routes, t.paths))

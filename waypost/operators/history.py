@@ -32,6 +32,8 @@ READERS = {
     "bigint": (js.is_integer, lambda v: F.try_variant_get(v, "$", "bigint")),
     "string": (js.is_string, lambda v: F.try_variant_get(v, "$", "string")),
     "boolean": (js.is_boolean, lambda v: F.try_variant_get(v, "$", "boolean")),
+    # false where an image is older than the column
+    "flag": (js.is_boolean, lambda v: F.when(v.isNull(), F.lit(False)).otherwise(F.try_variant_get(v, "$", "boolean"))),
     "time": (js.is_local_time, js.local_time),
     "ids": (js.is_integer_list, lambda v: F.try_variant_get(v, "$", "array<bigint>")),
 }
