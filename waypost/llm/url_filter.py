@@ -4,8 +4,10 @@ A curated rule names a host and a path prefix.  It holds for the host and its
 subdomains; of several that fit, the longest one decides.  The pages so judged
 are the labelled examples: FP-growth finds combinations of URL tokens (parts
 of the host, path segments, query keys) that go with one verdict often enough
-(`support`) and reliably enough (`confidence`).  These rules judge the pages
-that no curated rule covers.  Each rule is filed under its least frequent
+(`support`) and reliably enough (`confidence`).  An example leaves out the
+tokens that its curated rule tests: they only tell which rule judged it, and
+would carry that rule over to hosts it was not made for.  The mined rules judge
+the pages that no curated rule covers.  Each one is filed under its least frequent
 token, so a page meets only the rules of its own tokens.  Of the rules that
 hold, the most reliable one decides, then the most frequent, then the one that
 blocks; where none holds the page is allowed.
@@ -16,6 +18,7 @@ repeat a page are judged each.  Without pages there are no rules and no rows.
 
 from __future__ import annotations
 
+import re
 import string
 from dataclasses import dataclass
 
@@ -36,6 +39,12 @@ class UrlRule:
     def text(self) -> str:
         return self.host + self.path
 
+    @property
+    def tests(self) -> list[str]:
+        """The tokens that every URL has which the rule fits."""
+        parts = [("host:", part) for part in self.host.split(".")] + [("path:", part) for part in self.path.split("/")]
+        return [mark + re.sub("[0-9]+", "0", part) for mark, part in parts if part]
+
 
 CURATED = (
     UrlRule("com", "/", "allow"),
@@ -45,9 +54,6 @@ CURATED = (
     UrlRule("net", "/fr/", "block"),
 )
 
-#: Up to so many mined rules are sent to every task; a larger set is joined by shuffling.
-MOST_SENT = 100_000
-
 
 def host_of(url: Column) -> Column:
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -59,11 +65,12 @@ def path_of(url: Column) -> Column:
 
 
 def curated_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Column:
-    """The longest rule that fits, as struct(text, verdict), or null."""
-    chosen = F.lit(None).cast("struct<text string, verdict string>")
+    """The longest rule that fits, as struct(text, verdict, tests), or null."""
+    chosen = F.lit(None).cast("struct<text string, verdict string, tests array<string>>")
     for r in sorted(rules, key=lambda r: len(r.text)):
         fits = ((host == r.host) | F.endswith(host, F.lit("." + r.host))) & F.startswith(path, F.lit(r.path))
-        chosen = F.when(fits, F.struct(F.lit(r.text).alias("text"), F.lit(r.verdict).alias("verdict"))).otherwise(chosen)
+        rule = F.struct(F.lit(r.text).alias("text"), F.lit(r.verdict).alias("verdict"), F.lit(r.tests).cast("array<string>").alias("tests"))
+        chosen = F.when(fits, rule).otherwise(chosen)
     return chosen
 
 
@@ -84,7 +91,20 @@ def mine_rules(judged: DataFrame, support: float, confidence: float) -> DataFram
     found = model.associationRules.where(F.startswith(verdict, F.lit("verdict:"))).where(
         ~F.exists("antecedent", lambda x: F.startswith(x, F.lit("verdict:")))
     )
-    return found.select(F.col("antecedent").alias("tokens"), F.substring(verdict, 9, 100).alias("verdict"), "confidence", "support")
+    return found.select(F.array_sort("antecedent").alias("tokens"), F.substring(verdict, 9, 100).alias("verdict"), "confidence", "support")
+
+
+def needed_rules(rules: DataFrame) -> DataFrame:
+    """Rules but for those that say no more than the same rule with one token less does.
+
+    The shorter rule holds wherever the longer one does, and is at least as
+    reliable and as frequent, so no verdict changes.
+    """
+    shorter = F.transform("tokens", lambda x: F.array_remove("tokens", x))
+    tried = rules.select("tokens", "verdict", "confidence", F.explode(shorter).alias("fewer"))
+    known = rules.select(F.col("tokens").alias("fewer"), "verdict", F.col("confidence").alias("reached"))
+    covered = tried.join(known, ["fewer", "verdict"]).where("reached >= confidence").select("tokens", "verdict")
+    return rules.join(covered, ["tokens", "verdict"], "left_anti")
 
 
 def file_rules(rules: DataFrame, judged: DataFrame) -> DataFrame:
@@ -106,10 +126,8 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = CURATED, support:
             url_tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens"),
         )
     )
-    judged = rows.where("rule is not null").select("tokens", F.col("rule.verdict").alias("verdict"))
-    index = saved(file_rules(mine_rules(judged, support, confidence), judged))
-    if index.count() <= MOST_SENT:
-        index = F.broadcast(index)
+    judged = rows.where("rule is not null").select(F.array_except("tokens", "rule.tests").alias("tokens"), F.col("rule.verdict").alias("verdict"))
+    index = saved(file_rules(needed_rules(saved(mine_rules(judged, support, confidence))), judged))
     postings = index.select("token", F.col("tokens").alias("needed"), F.struct("confidence", "support", F.col("verdict")).alias("says"))
     best = (
         rows.where("rule is null")
