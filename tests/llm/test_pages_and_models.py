@@ -1,7 +1,9 @@
 """Page text, archives, URL rules, surrogates and toxicity, on small made-up rows."""
 
+import gzip
 import hashlib
 import random
+import re
 import string
 import time
 
@@ -79,6 +81,38 @@ def test_url_rules(spark):
     assert found["http://x.shop.org/promo/1"][2:] == (None, "block") and found["http://y.org/about/2"][2:] == (None, "allow")
 
 
+def test_mined_url_rules_do_not_carry_curated_ones_to_other_hosts(spark):
+    blocked = [f"http://m{i}x.example.com/en/{i}" for i in range(60)]
+    bad = [f"http://casino.example.com/en/{i}" for i in range(20)]
+    good = [f"http://www.example.com/en/news/{i}" for i in range(40)]
+    asked = {"http://a.org/en/5": "allow", "http://b.net/en/": "allow", "http://casino.org/de/x": "block", "http://c.org/en/news/1": "allow"}
+    table = spark.createDataFrame(list(enumerate([*blocked, *bad, *good, *asked])), "page_id int, url string")
+    found = {r["url"]: r["verdict"] for r in url_filter.judge_urls(table, confidence=0.9).where("rule is null").collect()}
+    assert found == asked
+
+
+def test_rules_covered_by_shorter_ones_go(spark):
+    rules = [("a", "block", 0.9), ("a b", "block", 0.9), ("a c", "block", 0.95), ("a b c", "block", 0.9), ("a b", "allow", 0.85), ("b", "allow", 0.8)]
+    table = spark.createDataFrame([(t.split(), v, c, 0.1) for t, v, c in rules], "tokens array<string>, verdict string, confidence double, support double")
+    left = {(" ".join(r["tokens"]), r["verdict"]) for r in url_filter.needed_rules(table).collect()}
+    assert left == {("a", "block"), ("a c", "block"), ("a b", "allow"), ("b", "allow")}
+
+
+def test_compressed_archives(spark, tmp_path):
+    warc.register(spark)
+    pages = spark.createDataFrame([(i, f"http://a/{i}", "é\n" * i) for i in range(9)], "page_id bigint, url string, html string")
+    plain, packed = tmp_path / "plain", tmp_path / "packed"
+    warc.page_records(pages).coalesce(1).write.format("warc").mode("append").save(str(plain))
+    packed.mkdir()
+    (archive,) = plain.glob("*.warc")
+    records = re.split(rb"(?=WARC/1\.1\r\n)", archive.read_bytes())[1:]
+    # each record is compressed on its own, as crawlers write them
+    (packed / "crawl.warc.gz").write_bytes(b"".join(gzip.compress(r) for r in records))
+    read = lambda folder: spark.read.format("warc").load(str(folder))
+    assert len(records) == 9 and sorted(read(packed).collect()) == sorted(read(plain).collect())
+    assert read(packed).where("target_uri = 'http://a/7'").select("payload_length").collect() == [(21,)]
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     # made-up personal data
     text = 'Mrs Smith (anna.lee@mail.example.com, +1 (234) 555-0199) met Anna Smith. token = "0123456789abcdef0123" 10.20.30.40'

@@ -7,6 +7,8 @@ Filters on record_type, target_uri, record_id and refers_to are decided there,
 and the content of a record that fails them, or whose payload no column asks
 for, is passed over without being read.
 
+Folders written elsewhere may hold .warc and .warc.gz files.
+
 `df.write.format("warc").save(folder)` takes columns record_type, record_id,
 target_uri, refers_to, payload_digest, payload_length and payload.  A revisit
 record has no payload; its HTTP headers keep the payload's length and its
@@ -20,6 +22,7 @@ Folders are URIs that pyarrow's filesystems reach from every executor.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import itertools
@@ -83,6 +86,11 @@ def record_bytes(row: dict, date: str) -> bytes:
     return head.encode() + content + b"\r\n\r\n"
 
 
+def unpacked(raw: io.BufferedReader, path: str) -> io.BufferedIOBase:
+    """The archive in an open file; what is passed over in a compressed one is unpacked, but not kept."""
+    return gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
+
+
 def read_headers(file) -> dict[str, str]:
     """Header fields up to the blank line, by lower-case name."""
     found = {}
@@ -156,7 +164,7 @@ class WarcReader(DataSourceReader):
                 names = set(json.loads(file.read()))
             listed = [x for x in listed if x.base_name in names]
         else:
-            listed = [x for x in listed if x.base_name.endswith(".warc")]
+            listed = [x for x in listed if x.base_name.endswith((".warc", ".warc.gz"))]
         groups, held = [Files()], 0
         for x in sorted(listed, key=lambda x: x.path):
             if groups[-1].paths and held + x.size > PARTITION_BYTES:
@@ -172,7 +180,7 @@ class WarcReader(DataSourceReader):
         store, schema = fs.FileSystem.from_uri(self.folder)[0], to_arrow_schema(self.schema)
         rows, held = [], 0
         for path in partition.paths:
-            with io.BufferedReader(store.open_input_file(path), 1 << 16) as file:
+            with io.BufferedReader(store.open_input_file(path), 1 << 16) as raw, unpacked(raw, path) as file:
                 for row in read_records(file, set(schema.names), self.wanted):
                     rows.append({k: row.get(k) for k in schema.names})
                     held += 200 + len(rows[-1].get("payload") or b"")
