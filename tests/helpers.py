@@ -72,3 +72,15 @@ def deleted_df(spark, rows):
 
 def hosts_df(spark, rows=((1, "service.com"), (2, "m.service.com"), (3, "other.service.com"))):
     return spark.createDataFrame(list(rows), schemas.HOSTS)
+
+
+def broadcast_plans(df):
+    """Text of every part of df's plan that is broadcast, before it runs."""
+    lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    found = []
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            end = next((j for j in range(i + 1, len(lines)) if depths[j] <= depths[i]), len(lines))
+            found.append("\n".join(lines[i:end]))
+    return found
