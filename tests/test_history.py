@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waypost import schemas
 from waypost.operators import delivery, history, reports, views
 from waypost.plans.submit import route_entity
-from tests.helpers import T, call, days, deleted_df, hosts_df, path_row, paths_df, route_row, routes_df, rule
+from tests.helpers import T, broadcast_plans, call, days, deleted_df, hosts_df, path_row, paths_df, route_row, routes_df, rule
 
 AUDIT = schemas.TABLES["audits"]
 
@@ -97,6 +97,20 @@ def test_change_delivery_equals_a_nested_loop(spark):
     assert found == sorted(expected)
 
 
+def test_the_many_pieces_of_change_times_are_not_broadcast(spark, tmp_path):
+    tables = {
+        "log": spark.createDataFrame([(T + days(1), "GET", f"/updated-routes/{T.isoformat()}", 200, 5)], schemas.TABLES["request_log"]),
+        "routes": routes_df(spark, [route_row(1, 1)]),
+        "paths": paths_df(spark, [path_row(1)]),
+        "deleted": deleted_df(spark, [("D", T)]),
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/{name}")
+    made = delivery.change_delivery(*[spark.read.parquet(f"{tmp_path}/{name}") for name in tables])
+    parts = broadcast_plans(made)
+    assert parts and not [part for part in parts if "explode([0," in part or "explode(sequence" in part]
+
+
 def test_ambiguous_routes(spark):
     a, b = call("method", ("GET", "string")), call("header", ("X", "string"), ("1", "string"))
     rows = [

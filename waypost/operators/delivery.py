@@ -2,11 +2,13 @@
 
 A poll asks for everything changed after its cursor and is answered at its own
 time, so it carries the changes strictly between the two.  Comparing all polls
-with all changes would not end on a large log.  Each poll's span is therefore
-cut into pieces of 1, 2, 4, ... microseconds that start at multiples of their
-length.  At most two pieces of each length are needed.  Equal pieces are counted
-before anything is joined.  A time lies in exactly one piece of each length, so
-a change finds the polls that carry it by equality.
+with all changes would not end on a large log.  The period is therefore cut into
+cells, about one for each change.  In the first and last cell of its span a poll
+is compared with the changes one by one.  The cells between are joined to pieces
+of 1, 2, 4, ... cells that start at multiples of their length.  At most two pieces
+of each length are needed.  Equal pieces are counted before anything is joined.  A
+cell lies in exactly one piece of each length, so a change finds the polls that
+carry it by equality.
 """
 
 from __future__ import annotations
@@ -24,12 +26,11 @@ POLL_PREFIX = "/updated-routes/"
 
 def poll_spans(request_log: DataFrame) -> DataFrame:
     """Cursor and time of each successful poll of the change feed; repeated log rows count once."""
-    polls = request_log.where(
-        (F.col("method") == "GET") & F.col("status").between(200, 299) & F.col("path").startswith(POLL_PREFIX)
-    ).distinct()
     cursor = F.substring("path", len(POLL_PREFIX) + 1, 64)
     valid = F.when(cursor.rlike(jsonstrict.ISO_LOCAL_PATTERN), cursor.try_cast("timestamp_ntz"))
-    return polls.select(valid.alias("cursor"), "ts").where("cursor < ts")
+    polls = request_log.where((F.col("method") == "GET") & F.col("status").between(200, 299) & F.col("path").startswith(POLL_PREFIX))
+    # the cursor follows from the path, so distinct rows stay the same and it is read once a row
+    return polls.withColumn("cursor", valid).distinct().select("cursor", "ts").where("cursor < ts")
 
 
 def catalog_changes(routes: DataFrame, paths: DataFrame, deleted_routes: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -72,20 +73,34 @@ def change_delivery(
     origin = timefmt.epoch_micros(ts_lit(start))
     first = F.greatest(timefmt.epoch_micros(F.col("cursor")) + 1 - origin, F.lit(0))
     stop = F.least(timefmt.epoch_micros(F.col("ts")), timefmt.epoch_micros(ts_lit(end))) - origin
+    polls = poll_spans(request_log).select("ts", first.alias("_from"), stop.alias("_to")).where("_from < _to")
+    period = max(1, int((end - start).total_seconds() * 1_000_000))
+    bits = (period // max(1, changes.count())).bit_length()
+    polls = polls.select("*", F.shiftright("_from", bits).alias("_cell"), F.shiftright(F.col("_to") - 1, bits).alias("_last_cell"))
+    times = changes.select("changed_at", (timefmt.epoch_micros(F.col("changed_at")) - origin).alias("_at")).distinct()
+    times = times.withColumn("cell", F.shiftright("_at", bits))
+
+    ends = polls.select("ts", "_from", "_to", F.explode(F.array_distinct(F.array("_cell", "_last_cell"))).alias("cell"))
+    at_ends = (
+        ends.join(times, "cell")
+        .where("_from <= _at and _at < _to")
+        .groupBy("changed_at")
+        .agg(F.min("ts").alias("delivered_at"), F.count(F.lit(1)).alias("polls"))
+    )
     pieces = (
-        span_pieces(poll_spans(request_log), first, stop)
+        span_pieces(polls.select("ts", "_cell", "_last_cell"), F.col("_cell") + 1, F.col("_last_cell"))
         .groupBy("size", "piece")
         .agg(F.min("ts").alias("delivered_at"), F.count(F.lit(1)).alias("polls"))
     )
-    largest = max(1, int((end - start).total_seconds() * 1_000_000)).bit_length()
-    times = changes.select("changed_at").distinct()
-    at = times.select("changed_at", (timefmt.epoch_micros(F.col("changed_at")) - origin).alias("_at"), F.explode(F.sequence(F.lit(0), F.lit(largest))).alias("size"))
-    carried = (
-        at.select("changed_at", "size", F.expr("shiftright(_at, size)").alias("piece"))
-        .join(pieces, ["size", "piece"])
-        .groupBy("changed_at")
-        .agg(F.min("delivered_at").alias("delivered_at"), F.sum("polls").alias("polls"))
+    sizes = F.sequence(F.lit(0), F.lit((period >> bits).bit_length()))
+    between = (
+        times.select("changed_at", "cell", F.explode(sizes).alias("size"))
+        .select("changed_at", "size", F.expr("shiftright(cell, size)").alias("piece"))
+        # a merge, since a broadcast is planned by the number of times, not of their many pieces
+        .join(pieces.hint("merge"), ["size", "piece"])
+        .select("changed_at", "delivered_at", "polls")
     )
+    carried = at_ends.unionByName(between).groupBy("changed_at").agg(F.min("delivered_at").alias("delivered_at"), F.sum("polls").alias("polls"))
     return changes.join(carried, "changed_at", "left").select(
         "route_id", "name", "changed_at", "delivered_at", F.coalesce("polls", F.lit(0)).cast("bigint").alias("polls")
     )
