@@ -93,6 +93,19 @@ def test_versions_by_poll_end_with_the_table_of_all_polls(spark, folder):
     same_rows(routing_table.write_versions(table, polls.limit(0), str(folder / "none")), table)
 
 
+def test_a_further_version_shuffles_nothing(spark, folder):
+    context, stages = spark.sparkContext, []
+    table = spark.createDataFrame([("a", "1"), ("b", "2")], "name string, eskip string")
+    for n in (2, 6):
+        polls = spark.createDataFrame([(i, "create", "c", str(i), i) for i in range(1, n + 1)], "tick int, type string, name string, eskip string, route_id bigint")
+        context.setJobGroup(f"versions-{n}", "versions of a routing table")
+        routing_table.write_versions(table, polls, str(folder / f"polls-{n}"))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        stages.append(sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(f"versions-{n}")))
+    assert stages[1] - stages[0] == 4
+
+
 def test_accepted_path_creates_agree_with_the_operator(spark, location, folder):
     read = lambda name: catalog.read_table(spark, location, name)
     callers = jobs._Tables(spark, location).callers

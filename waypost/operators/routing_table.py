@@ -29,12 +29,16 @@ def routing_table(snapshot_rows: DataFrame) -> DataFrame:
     return snapshot_rows.groupBy("name").agg(F.max(F.struct("route_id", "eskip")).alias("_r")).select("name", "_r.eskip")
 
 
-def apply_polls(table: DataFrame, polls: DataFrame) -> DataFrame:
-    """Apply feed rows tagged with their poll order (column tick) to a routing table."""
-    per_poll = polls.groupBy("tick", "name").agg(
+def _live_by_poll(polls: DataFrame) -> DataFrame:
+    """One row per tick and name that a poll mentions; _live is null where the poll only deletes the name."""
+    return polls.groupBy("tick", "name").agg(
         F.max(F.when(F.col("type") != "delete", F.struct("route_id", "eskip"))).alias("_live")
     )
-    last = per_poll.groupBy("name").agg(F.max(F.struct("tick", "_live")).alias("_a"))
+
+
+def apply_polls(table: DataFrame, polls: DataFrame) -> DataFrame:
+    """Apply feed rows tagged with their poll order (column tick) to a routing table."""
+    last = _live_by_poll(polls).groupBy("name").agg(F.max(F.struct("tick", "_live")).alias("_a"))
     upserts = last.where(F.col("_a._live").isNotNull()).select("name", F.col("_a._live.eskip").alias("eskip"))
     return table.select("name", "eskip").join(last.select("name"), "name", "left_anti").unionByName(upserts)
 
@@ -126,20 +130,34 @@ def apply_changes(
 
 
 def write_versions(table: DataFrame, polls: DataFrame, location: str, mode: str = "errorifexists") -> DataFrame:
-    """Apply polls one at a time in tick order, writing the table after each as versions/version=<tick>.
+    """Apply polls in tick order, writing the table after each as versions/version=<tick>.
 
-    The feed is written once, by tick, so each poll reads only its own rows.
+    The start table and the polls meet once: history holds what each name was
+    at the start and what every poll made of it.  A version takes the latest
+    of these up to its tick, so no version shuffles the table again.  Rows lie
+    in the order of their names, whose texts are alike and compress well.
     Returns the last version, or the table itself if no poll has rows.
     """
-    polls.write.mode(mode).partitionBy("tick").parquet(f"{location}/polls")
+    polls.write.mode(mode).option("compression", "zstd").partitionBy("tick").parquet(f"{location}/polls")
     feed = read_back(polls, f"{location}/polls")
-    current = table
-    for t in [r["tick"] for r in feed.select("tick").distinct().orderBy("tick").collect()]:
-        changed = apply_poll(current, feed.where(F.col("tick") == t).drop("tick"))
-        path = f"{location}/versions/version={t}"
-        changed.write.mode(mode).parquet(path)
-        current = read_back(changed, path)
-    return current
+    ticks = [r["tick"] for r in feed.select("tick").distinct().orderBy("tick").collect()]
+    if not ticks:
+        return table
+    start = table.select(
+        F.lit(None).cast(feed.schema["tick"].dataType).alias("tick"),
+        "name",
+        F.struct(F.lit(None).cast(feed.schema["route_id"].dataType).alias("route_id"), "eskip").alias("_live"),
+    )
+    states = start.unionByName(_live_by_poll(feed)).groupBy("name").agg(F.collect_list(F.struct("tick", "_live")).alias("_states"))
+    states.sortWithinPartitions("name").write.mode(mode).option("compression", "zstd").parquet(f"{location}/history")
+    history = read_back(states, f"{location}/history")
+    for t in ticks:
+        # A null tick, the start, comes before all others.
+        known = F.filter("_states", lambda s: s["tick"].isNull() | (s["tick"] <= t))
+        latest = history.select("name", F.array_max(known)["_live"].alias("_live"))
+        version = latest.where(F.col("_live").isNotNull()).select("name", F.col("_live.eskip").alias("eskip"))
+        version.write.mode(mode).option("compression", "zstd").parquet(f"{location}/versions/version={t}")
+    return read_back(version, f"{location}/versions/version={ticks[-1]}")
 
 
 def snapshot_drift(
