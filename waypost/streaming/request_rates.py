@@ -131,8 +131,10 @@ def current_request_rates(spark: SparkSession, output: str, reports: Reports = R
     return rates_at_reports(latest.select("metric_key", "report", "_last.count", *[f"_last.{n}" for n in RATES]), reports)
 
 
-def run_request_rates_stream(spark: SparkSession, source: str, work: str | None = None, reports: Reports = Reports()) -> DataFrame:
+def run_request_rates_stream(
+    spark: SparkSession, source: str, work: str | None = None, reports: Reports = Reports(), files_per_batch: int = 1
+) -> DataFrame:
     """Read all files of a folder as a stream and return the rates at all reports."""
     work = work or f"{checkpoint_dir(spark)}/waypost-request-rates-{uuid.uuid4().hex}"
-    start_request_rates_stream(spark, source, f"{work}/out", f"{work}/checkpoint", reports).awaitTermination()
+    start_request_rates_stream(spark, source, f"{work}/out", f"{work}/checkpoint", reports, files_per_batch=files_per_batch).awaitTermination()
     return current_request_rates(spark, f"{work}/out", reports)

@@ -67,9 +67,9 @@ def current_request_stats(output: str, spark: SparkSession) -> DataFrame:
     return latest.select("metric_key", "_l.count", "_l.min", "_l.max", "_l.mean", "_l.stddev", "_l.p50", "_l.p95", "_l.p99")
 
 
-def run_request_stats_stream(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+def run_request_stats_stream(spark: SparkSession, source: str, work: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Run the stream over a folder of log files to completion; return the current table."""
     work = work or f"{checkpoint_dir(spark)}/request-stats-{uuid.uuid4().hex}"
-    q = start_request_stats_stream(spark, source, f"{work}/out", f"{work}/checkpoint")
+    q = start_request_stats_stream(spark, source, f"{work}/out", f"{work}/checkpoint", files_per_batch=files_per_batch)
     q.awaitTermination()
     return current_request_stats(f"{work}/out", spark)
