@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypost.llm.work import map_texts, numbered, saved
+from waypost.llm.work import identified, map_texts, saved
 from waypost.llm.words import split_words, text_bytes
 
 
@@ -48,7 +48,7 @@ class MixSettings:
 
 @dataclass(frozen=True)
 class Mix:
-    """docs: numbered copy of the input; spans: each row's place in its source's stream; sources: sizes and targets; slots: shard, position, source_id, block."""
+    """docs: the input with a number for each row; spans: each row's place in its source's stream; sources: sizes and targets; slots: shard, position, source_id, block."""
 
     docs: DataFrame
     row: str
@@ -197,7 +197,7 @@ def fill_slots(counts: DataFrame, sources: DataFrame, settings: MixSettings) ->
 
 
 def plan_mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
-    docs, row = numbered(docs)
+    docs, row = identified(docs)
     sizes = saved(count_words(docs, row))
     sources = saved(set_targets(sizes, settings))
     ids = sources.select("source_id", F.col("source").alias("of"))
@@ -227,7 +227,8 @@ def words_taken(mix: Mix, settings: MixSettings = MixSettings()) -> DataFrame:
 def mixed_blocks(mix: Mix, settings: MixSettings = MixSettings()) -> DataFrame:
     """The mix itself: the words at each slot, one row per document that has part in its block.
 
-    A shard is read in the order of position and word_start.
+    A shard is read in the order of position and word_start.  Texts are joined in
+    the same way at every size, so time and disk keep to the size of the input.
     """
     length = settings.block_words
 
@@ -250,10 +251,10 @@ def mixed_blocks(mix: Mix, settings: MixSettings = MixSettings()) -> DataFrame:
 
     kind = mix.docs.schema["doc_id"].dataType.simpleString()
     texts = mix.docs.select(F.col(mix.row).alias("row"), "text")
-    rows = texts.join(mix.spans.where("size > 0").select("row", "doc_id", "source_id", "start"), "row")
+    rows = texts.join(mix.spans.where("size > 0").select("row", "doc_id", "source_id", "start").hint("merge"), "row")
     parts = map_texts(rows, "text", f"source_id bigint, block bigint, word_start bigint, doc_id {kind}, n_words bigint, text string", make)
     return (
-        mix.slots.join(parts, ["source_id", "block"])
+        mix.slots.hint("merge").join(parts, ["source_id", "block"])
         .join(mix.sources.select("source_id", "source"), "source_id")
         .select("shard", "position", "word_start", "source", "doc_id", "n_words", "text")
     )
